@@ -15,7 +15,7 @@ def calendar_date(col: Column) -> Column:
 
 
 def _compact_value(col: Column) -> Column:
-    return F.when(col.rlike(r"^[0-9]{8}$"), F.try_to_date(col, F.lit(COMPACT_DATE)))
+    return F.when(col.rlike(r"^[0-9]{8}$"), F.try_to_date(col, COMPACT_DATE))
 
 
 def compact_date_problem(col: Column) -> Column:
