@@ -46,29 +46,31 @@ def ordered_label_list(df: DataFrame, key: str, code: Column,
     return out
 
 
-def first_seen(df: DataFrame, key: str, order: Sequence[str], count_name: str | None = None,
-               prefix: str = "first_") -> DataFrame:
+def first_seen(df: DataFrame, keys: str | Sequence[str], order: Sequence[str],
+               count_name: str | None = None, prefix: str = "first_") -> DataFrame:
     """Distinct keys with the position of their first row and, optionally, their row count."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
     first = F.min(F.struct(*[F.col(c) for c in order])).alias("_first")
     aggs = [first] + ([F.count(F.lit(1)).alias(count_name)] if count_name else [])
-    out = df.groupBy(key).agg(*aggs)
-    return out.select(key, *[F.col(f"_first.{c}").alias(f"{prefix}{c}") for c in order],
+    out = df.groupBy(*keys).agg(*aggs)
+    return out.select(*keys, *[F.col(f"_first.{c}").alias(f"{prefix}{c}") for c in order],
                       *([count_name] if count_name else []))
 
 
-def last_wins(df: DataFrame, key: Column, order: Sequence[str], key_name: str = "lookup_key",
+def last_wins(df: DataFrame, keys: dict[str, Column], order: Sequence[str],
               extra_aggs: Sequence[Column] = ()) -> DataFrame:
-    """One row per ``key``: the row that is greatest in ``order``.
+    """One row per key: the row that is greatest in ``order``, then in its other columns.
 
-    ``order`` should list every column of the row, most significant first, so the
-    choice is deterministic even where the leading columns tie.
+    ``keys`` maps output names to key expressions.  Ordering ties are broken by
+    the remaining columns, so the choice is deterministic.  The pick is a
+    ``max`` over a struct, which Spark combines partially before the shuffle.
     """
     cols = list(df.columns)
-    pick = F.max(F.struct(*[F.col(c) for c in order],
-                          *[F.col(c) for c in cols if c not in order])).alias("_row")
-    out = df.groupBy(key.alias(key_name)).agg(pick, *extra_aggs)
-    return out.select(key_name, *[F.col(f"_row.{c}").alias(c) for c in cols],
-                      *[c for c in out.columns if c not in (key_name, "_row")])
+    rest = [c for c in cols if c not in order]
+    pick = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])).alias("_row")
+    out = df.groupBy(*[expr.alias(name) for name, expr in keys.items()]).agg(pick, *extra_aggs)
+    extras = [c for c in out.columns if c not in keys and c != "_row"]
+    return out.select(*keys.keys(), *[F.col(f"_row.{c}").alias(c) for c in cols], *extras)
 
 
 def scalar_min_text(df: DataFrame, col: str, default: str = "") -> Column:
