@@ -58,11 +58,26 @@ def _root_is_association(text: Column) -> Column:
     return text.rlike(r"^\s*<" + ROW_TAG + r"[\s/>]")
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer partitions than cores.
+
+    XML parsing is CPU-bound and per row; a table stored as a few large row
+    groups would otherwise be parsed by a few tasks.  Inputs that already scan
+    as many partitions (the usual case for large tables) are left alone, so
+    no shuffle is added where it would not pay.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def parse_records(assoc: DataFrame, schema: T.StructType = RECORD_SCHEMA,
                   text_col: str = "record_xml") -> DataFrame:
     """Add ``_rec`` (the parsed record, NULL when malformed) and ``_ok``."""
     parsed = F.from_xml(F.col(text_col), schema, _OPTIONS)
-    out = assoc.withColumn("_parsed", parsed)
+    out = spread_for_parsing(assoc).withColumn("_parsed", parsed)
     ok = F.col(f"_parsed.{CORRUPT}").isNull() & _root_is_association(F.col(text_col))
     return (out.withColumn("_ok", ok)
             .withColumn("_rec", F.when(F.col("_ok"), F.col("_parsed")))
