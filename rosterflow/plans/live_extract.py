@@ -27,7 +27,7 @@ from rosterflow.plans.sqltext import case_sql, values_sql
 from rosterflow.schemas import EXTRACT_COLUMNS
 from rosterflow.session import run_dir
 from rosterflow.sources.tables import Tables
-from rosterflow.sources.tsv import write_tsv
+from rosterflow.sources.tsv import read_tsv, write_tsv
 
 STATE_PAGE = 32001  # custom-field page that holds the state reporting fields
 STAFF_TYPE_CODE = "1"  # school district or charter school employee
@@ -131,6 +131,17 @@ def live_staff_extract(spark: SparkSession, table_dir: str, output: str | None =
     return extract
 
 
+def extract_tsv_round_trip(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Save the live extract as tab-delimited text and read it back by header name.
+
+    Every value comes back as text exactly as written: leading zeros, spaces,
+    accents and markup characters are kept, NULL reads back as ''.
+    """
+    path = run_dir(spark, "extract_tsv_round_trip")
+    write_tsv(live_extract_from(Tables(spark, table_dir)), path)
+    return read_tsv(spark, path, EXTRACT_COLUMNS)
+
+
 def employee_unique_state_id(spark: SparkSession, table_dir: str) -> DataFrame:
     t = Tables(spark, table_dir)
     return unique_state_ids(t.employee, t.empuser)
@@ -313,3 +324,10 @@ SELECT empl_no, page_rows, id_rows, person_rows, id_rows * person_rows AS extrac
             WHEN person_rows = 0 THEN 'no_person' ELSE 'ok' END AS reason
 FROM c
 """
+
+EXTRACT_TSV_ROUND_TRIP_SQL = f"""
+SELECT {", ".join(
+    f"coalesce(strftime({c}, '%Y-%m-%d'), '') AS {c}" if c == "DateOfBirth"
+    else f"coalesce(CAST({c} AS VARCHAR), '') AS {c}" for c in EXTRACT_COLUMNS)}
+FROM ({LIVE_STAFF_EXTRACT_SQL})
+"""
