@@ -4,7 +4,8 @@ Each received record is one ``TeacherSectionAssociation`` element stored as
 text beside its file name, position and arrival time.  Records are parsed with
 ``from_xml`` and an explicit schema - no inference, so ids keep their leading
 zeros - with surrounding spaces kept, because the teacher id is matched
-exactly as written.  Parsing is per row and needs no shuffle.
+exactly as written.  Parsing is per row; a table that scans as fewer
+partitions than there are cores is spread first so every core parses.
 
 A record is well formed when the XML parser accepts it and its root element is
 ``TeacherSectionAssociation``; other records go to quarantine.
@@ -66,6 +67,8 @@ def spread_for_parsing(df: DataFrame) -> DataFrame:
     as many partitions (the usual case for large tables) are left alone, so
     no shuffle is added where it would not pay.
     """
+    if df.isStreaming:
+        return df
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
