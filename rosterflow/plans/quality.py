@@ -155,7 +155,8 @@ def staff_identity_clusters(spark: SparkSession, table_dir: str) -> DataFrame:
 
 MULTIPLE_HIGHEST_DEGREE_REPORT_SQL = """
 SELECT empl_no, count(*) AS marked_rows,
-       list_sort(list(DISTINCT rtrim(dtype, ' ')) FILTER (WHERE dtype IS NOT NULL)) AS dtypes,
+       coalesce(list_sort(list(DISTINCT rtrim(dtype, ' ')) FILTER (WHERE dtype IS NOT NULL)),
+                CAST([] AS VARCHAR[])) AS dtypes,
        count(DISTINCT rtrim(dtype, ' ')) <= 1 AS same_level
 FROM emp_degree WHERE rtrim(highest, ' ') = '*'
 GROUP BY empl_no HAVING count(*) >= 2
