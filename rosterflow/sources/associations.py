@@ -72,19 +72,27 @@ def spread_for_parsing(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        # hash on the record's position: no pre-sort of the text is needed,
+        # unlike a round-robin repartition
+        return df.repartition(cores, "file_name", "rec_no")
     return df
 
 
 def parse_records(assoc: DataFrame, schema: T.StructType = RECORD_SCHEMA,
                   text_col: str = "record_xml") -> DataFrame:
-    """Add ``_rec`` (the parsed record, NULL when malformed) and ``_ok``."""
-    parsed = F.from_xml(F.col(text_col), schema, _OPTIONS)
-    out = spread_for_parsing(assoc).withColumn("_parsed", parsed)
-    ok = F.col(f"_parsed.{CORRUPT}").isNull() & _root_is_association(F.col(text_col))
-    return (out.withColumn("_ok", ok)
-            .withColumn("_rec", F.when(F.col("_ok"), F.col("_parsed")))
-            .drop("_parsed"))
+    """Add ``_rec`` (the parsed record, all fields NULL when malformed) and ``_ok``.
+
+    Only text whose root element is the association element reaches the
+    parser.  The parse is placed in a generator (``inline`` of a one-element
+    array) so that it runs exactly once per row: otherwise the optimizer would
+    inline the parse into every field, filter and flag that uses it.
+    """
+    text = F.col(text_col)
+    parsed = F.from_xml(F.when(_root_is_association(text), text), schema, _OPTIONS)
+    once = spread_for_parsing(assoc).select(
+        "*", F.inline(F.array(F.struct(parsed.alias("_rec")))))
+    ok = F.col("_rec").isNotNull() & F.col(f"_rec.{CORRUPT}").isNull()
+    return once.withColumn("_ok", ok)
 
 
 def teacher_id_col() -> Column:
