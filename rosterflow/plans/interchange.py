@@ -107,7 +107,7 @@ def interchange_records(assoc: DataFrame, extract: DataFrame, order: tuple[str,
 
 
 def write_interchange(records: DataFrame, out_dir: str, run_ts: datetime.datetime | None = None,
-                      folder: Column | None = None) -> list[str]:
+                      folder: Column | None = None, empty: bool | None = None) -> list[str]:
     """Write one document per StateOrganizationId (and folder); a root-only one if none."""
     spark = records.sparkSession
     cols = [document_name(F.col("StateOrganizationId"), run_ts).alias("file_name"), "seq",
@@ -115,7 +115,7 @@ def write_interchange(records: DataFrame, out_dir: str, run_ts: datetime.datetim
     if folder is not None:
         cols.append(folder.alias("_folder"))
     rendered = records.select(*cols)
-    if records.isEmpty():
+    if records.isEmpty() if empty is None else empty:
         rendered = spark.range(1).select(
             document_name(F.lit(""), run_ts).alias("file_name"),
             F.lit(None).cast("long").alias("seq"), F.lit(None).cast("string").alias("staff_xml"),
@@ -123,13 +123,26 @@ def write_interchange(records: DataFrame, out_dir: str, run_ts: datetime.datetim
     return write_documents(rendered, out_dir, "_folder" if folder is not None else None)
 
 
+def checked_records(assoc: DataFrame, extract: DataFrame, order: tuple[str, ...] = ("Employee",),
+                    keep: tuple[str, ...] = ()) -> tuple[DataFrame, bool]:
+    """Numbered Staff records, failing when either input has no rows.
+
+    Records exist only when both inputs have rows, so the inputs are checked
+    only when no record was found.  Returns the records and whether they are empty.
+    """
+    records = interchange_records(assoc, extract, order, keep)
+    empty = records.isEmpty()
+    if empty:
+        require_rows(assoc, "association records")
+        require_rows(extract, "staff extract")
+    return records, empty
+
+
 def _build_and_write(spark: SparkSession, assoc: DataFrame, extract: DataFrame, job: str,
                      run_ts: datetime.datetime | None, order: tuple[str, ...] = ("Employee",),
                      out_dir: str | None = None) -> DataFrame:
-    require_rows(assoc, "association records")
-    require_rows(extract, "staff extract")
-    records = interchange_records(assoc, extract, order)
-    write_interchange(records, out_dir or run_dir(spark, job), run_ts)
+    records, empty = checked_records(assoc, extract, order)
+    write_interchange(records, out_dir or run_dir(spark, job), run_ts, empty=empty)
     return records
 
 
@@ -180,15 +193,12 @@ def staff_interchange_sharded(spark: SparkSession, table_dir: str, shards: int =
     if shards < 1:
         raise ValueError("shards must be a positive integer")
     t = Tables(spark, table_dir)
-    assoc, extract = t.assoc_xml, live_extract_from(t)
-    require_rows(assoc, "association records")
-    require_rows(extract, "staff extract")
-    records = interchange_records(assoc, extract)
+    records, empty = checked_records(t.assoc_xml, live_extract_from(t))
     total = records.agg(F.max("seq").alias("n")).scalar()
     sharded = records.withColumn(
         "shard", F.floor((F.col("seq") - 1) * F.lit(shards) / total).cast("int"))
     write_interchange(sharded, run_dir(spark, "staff_interchange_sharded"), run_ts,
-                      folder=F.concat(F.lit("shard-"), F.col("shard").cast("string")))
+                      folder=F.concat(F.lit("shard-"), F.col("shard").cast("string")), empty=empty)
     return sharded
 
 
@@ -359,7 +369,7 @@ FROM (SELECT file_name, rec_no, received_at, {TEACHER_ID_SQL} AS teacher_id FROM
 WHERE teacher_id IS NOT NULL
 """
 
-ROSTER_SQL = f"""
+_ROSTER_SQL = f"""
 SELECT teacher_id, first_file, first_rec_no, records,
        row_number() OVER (ORDER BY first_file, first_rec_no) AS seq
 FROM (SELECT teacher_id, arg_min(file_name, (file_name, rec_no)) AS first_file,
@@ -367,7 +377,7 @@ FROM (SELECT teacher_id, arg_min(file_name, (file_name, rec_no)) AS first_file,
       FROM ({ASSOCIATION_TEACHER_IDS_SQL}) GROUP BY teacher_id)
 """
 
-TEACHER_ROSTER_SQL = f"SELECT seq, teacher_id, first_file, first_rec_no, records FROM ({ROSTER_SQL})"
+TEACHER_ROSTER_SQL = f"SELECT seq, teacher_id, first_file, first_rec_no, records FROM ({_ROSTER_SQL})"
 
 
 def lookup_sql(extract_sql: str, order: str = "Employee DESC") -> str:
@@ -387,7 +397,7 @@ def matches_sql(extract_sql: str) -> str:
     return f"""
 SELECT r.teacher_id, r.first_file, r.first_rec_no, r.records, l.*,
        row_number() OVER (ORDER BY r.first_file, r.first_rec_no) AS seq
-FROM ({ROSTER_SQL}) r JOIN ({lookup_sql(extract_sql)}) l ON upper(r.teacher_id) = l.lookup_key
+FROM ({_ROSTER_SQL}) r JOIN ({lookup_sql(extract_sql)}) l ON upper(r.teacher_id) = l.lookup_key
 """
 
 
@@ -436,7 +446,7 @@ WITH x AS ({LIVE_STAFF_EXTRACT_SQL})
 SELECT r.teacher_id, r.first_file, r.first_rec_no, r.records,
        EXISTS (SELECT 1 FROM x WHERE upper(trim(coalesce(x.UniqueStateId, ''), ' \t\r\n'))
                                    = upper(trim(r.teacher_id, ' \t\r\n'))) AS trimmed_match
-FROM ({ROSTER_SQL}) r
+FROM ({_ROSTER_SQL}) r
 WHERE NOT EXISTS (SELECT 1 FROM x WHERE upper(coalesce(x.UniqueStateId, '')) = upper(r.teacher_id))
 """
 
@@ -471,7 +481,7 @@ WHERE len(gaps) > 0
 INTERCHANGE_SOURCE_COMPARISON_SQL = f"""
 SELECT r.teacher_id, l.Employee AS live_employee, s.Employee AS staged_employee,
        coalesce(l.Employee = s.Employee, false) AS same_employee
-FROM ({ROSTER_SQL}) r
+FROM ({_ROSTER_SQL}) r
 LEFT JOIN ({lookup_sql(LIVE_STAFF_EXTRACT_SQL)}) l ON upper(r.teacher_id) = l.lookup_key
 LEFT JOIN ({lookup_sql(STAGED_STAFF_EXTRACT_SQL)}) s ON upper(r.teacher_id) = s.lookup_key
 """

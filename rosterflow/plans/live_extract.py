@@ -331,3 +331,5 @@ SELECT {", ".join(
     else f"coalesce(CAST({c} AS VARCHAR), '') AS {c}" for c in EXTRACT_COLUMNS)}
 FROM ({LIVE_STAFF_EXTRACT_SQL})
 """
+
+HIGHEST_DEGREE_LIVE_SQL = LIVE_HIGHEST_DEGREE_SQL
