@@ -62,18 +62,20 @@ def roster(ids: DataFrame, keys: tuple[str, ...] = ("teacher_id",)) -> DataFrame
 
 
 def extract_lookup(extract: DataFrame, order: tuple[str, ...] = ("Employee",),
-                   district: str | None = None) -> DataFrame:
+                   district: str | None = None, with_counts: bool = False) -> DataFrame:
     """One extract row per lookup key (and district), greatest ``order`` winning.
 
-    Adds ``extract_rows`` and ``employees`` (distinct Employee values) per key.
+    ``with_counts`` adds ``extract_rows`` and ``employees`` (distinct Employee
+    values) per key; it costs a second shuffle for the distinct count, so the
+    interchange itself does not ask for it.
     """
     keys = {"lookup_key": lookup_key(F.col("UniqueStateId"))}
     if district:
         keys = {"district": F.col(district), **keys}
     tie_break = list(order) + [c for c in EXTRACT_COLUMNS if c not in order and c in extract.columns]
-    return last_wins(extract, keys, tie_break,
-                     extra_aggs=[F.count(F.lit(1)).alias("extract_rows"),
-                                 F.count_distinct("Employee").alias("employees")])
+    counts = [F.count(F.lit(1)).alias("extract_rows"),
+              F.count_distinct("Employee").alias("employees")] if with_counts else []
+    return last_wins(extract, keys, tie_break, extra_aggs=counts)
 
 
 def match_teachers(teachers: DataFrame, lookup: DataFrame, district: bool = False) -> DataFrame:
@@ -240,7 +242,7 @@ def association_teacher_ids(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def staff_lookup_by_unique_id(spark: SparkSession, table_dir: str) -> DataFrame:
     """The live extract indexed by upper-cased unique state id, one employee per id."""
-    lookup = extract_lookup(live_extract_from(Tables(spark, table_dir)))
+    lookup = extract_lookup(live_extract_from(Tables(spark, table_dir)), with_counts=True)
     return lookup.select("lookup_key", F.col("Employee").alias("employee"),
                          F.col("UniqueStateId").alias("unique_state_id"), "extract_rows", "employees")
 

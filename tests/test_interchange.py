@@ -60,7 +60,7 @@ def test_padded_ids_do_not_match(spark, extract):
 
 
 def test_lookup_keeps_highest_employee(spark, extract):
-    lookup = {r.lookup_key: r for r in extract_lookup(extract).collect()}
+    lookup = {r.lookup_key: r for r in extract_lookup(extract, with_counts=True).collect()}
     assert lookup["0000000003"].Employee == 4
     assert lookup["0000000003"].extract_rows == 2
     assert lookup["0000000003"].employees == 2
