@@ -28,7 +28,8 @@ from rosterflow.plans.live_extract import LIVE_STAFF_EXTRACT_SQL, live_extract_f
 from rosterflow.plans.staged_extract import STAGED_STAFF_EXTRACT_SQL, staged_extract_from
 from rosterflow.schemas import EXTRACT_COLUMNS, STAFF_RECORD_COLUMNS
 from rosterflow.session import run_dir
-from rosterflow.sources.associations import file_district, teacher_ids
+from rosterflow.sources.associations import (file_district, file_teacher_ids, read_association_files,
+                                             teacher_ids)
 from rosterflow.sources.tables import Tables
 from rosterflow.sources.tsv import read_tsv, write_tsv
 from rosterflow.sources.xml_documents import document_name, stamp_col, write_documents
@@ -104,7 +105,13 @@ def staff_records(numbered: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def interchange_records(assoc: DataFrame, extract: DataFrame, order: tuple[str, ...] = ("Employee",),
                         keep: tuple[str, ...] = ()) -> DataFrame:
     """Staff records of every matched teacher, numbered by first appearance."""
-    matches = match_teachers(roster(teacher_ids(assoc)), extract_lookup(extract, order))
+    return records_for_ids(teacher_ids(assoc), extract, order, keep)
+
+
+def records_for_ids(ids: DataFrame, extract: DataFrame, order: tuple[str, ...] = ("Employee",),
+                    keep: tuple[str, ...] = ()) -> DataFrame:
+    """Staff records from teacher ids (file_name, rec_no, teacher_id) and an extract."""
+    matches = match_teachers(roster(ids), extract_lookup(extract, order))
     return staff_records(number_records(matches), keep)
 
 
@@ -225,6 +232,25 @@ def multi_district_staff_interchange(spark: SparkSession, table_dir: str,
     return records
 
 
+def interchange_from_files(spark: SparkSession, association_paths, extract_paths, out_dir: str,
+                           run_ts: datetime.datetime | None = None, encoding: str = "UTF-8",
+                           row_tag: str = "TeacherSectionAssociation") -> DataFrame:
+    """The whole hand-off run from files: association XML files plus a saved extract.
+
+    Reads the teacher-section associations from interchange XML files, the
+    staff extract from tab-delimited text by header name (the last line for an
+    id wins), and writes the Staff interchange document(s) to ``out_dir``.
+    Fails before writing when either input has no records.
+    """
+    records = read_association_files(spark, association_paths, row_tag)
+    if records.isEmpty():
+        raise EmptyInputError("association files hold no association records")
+    text = read_tsv(spark, extract_paths, EXTRACT_COLUMNS, with_position=True, encoding=encoding)
+    staff = records_for_ids(file_teacher_ids(records), text, order=("_pos",))
+    write_interchange(staff, out_dir, run_ts)
+    return staff
+
+
 # ---------------------------------------------------------------------------
 # Roster and lookup reports
 # ---------------------------------------------------------------------------

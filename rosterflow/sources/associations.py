@@ -13,7 +13,9 @@ A record is well formed when the XML parser accepts it and its root element is
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -151,3 +153,35 @@ def file_district(file_name: Column) -> Column:
 
 def file_campus(file_name: Column) -> Column:
     return F.split_part(file_name, F.lit("_"), F.lit(2))
+
+
+def read_association_files(spark: SparkSession, paths: str | Sequence[str],
+                           row_tag: str = ROW_TAG) -> DataFrame:
+    """Association records straight from interchange XML files.
+
+    Returns the parsed rows in the shape of ``parse_records``: ``file_name``
+    (the file's base name), ``rec_no`` (1-based position of the record in its
+    file), ``received_at`` (the file's modification time), ``_rec`` and ``_ok``.
+    The row tag matches at any depth and under any root; a default namespace is
+    fine, prefixed element names are not matched.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    raw = (spark.read.schema(RECORD_SCHEMA).options(**{**_OPTIONS, "rowTag": row_tag}).xml(paths)
+           .select(F.struct(*[F.col(f"`{f.name}`") for f in RECORD_SCHEMA.fields]).alias("_rec"),
+                   F.col("_metadata.file_path").alias("_path"),
+                   F.col("_metadata.file_block_start").alias("_block"),
+                   F.col("_metadata.file_modification_time").alias("_mtime"),
+                   F.monotonically_increasing_id().alias("_line")))
+    in_file = Window.partitionBy("_path").orderBy("_block", "_line")
+    return raw.select(
+        F.element_at(F.split(F.col("_path"), "/"), -1).alias("file_name"),
+        F.row_number().over(in_file).cast("bigint").alias("rec_no"),
+        F.col("_mtime").cast("timestamp_ntz").alias("received_at"),
+        "_rec",
+        F.col(f"_rec.{CORRUPT}").isNull().alias("_ok"))
+
+
+def file_teacher_ids(records: DataFrame) -> DataFrame:
+    """(file_name, rec_no, received_at, teacher_id) from ``read_association_files`` rows."""
+    return (records.select("file_name", "rec_no", "received_at", teacher_id_col().alias("teacher_id"))
+            .where(F.col("teacher_id").isNotNull()))

@@ -45,14 +45,17 @@ def write_tsv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
 
 
 def read_tsv(spark: SparkSession, path: str | Sequence[str], columns: Sequence[str],
-             with_position: bool = False) -> DataFrame:
+             with_position: bool = False, encoding: str = "UTF-8") -> DataFrame:
     """Read tab-delimited text by header names, every value as text, '' for empty.
 
     With ``with_position`` a column ``_pos`` orders the lines as they appear in
     the files (file path, split start, line within the split).
     """
     paths = [path] if isinstance(path, str) else list(path)
-    raw = (spark.read.options(**_COMMON)
+    options = dict(_COMMON, encoding=encoding)
+    if encoding.upper().replace("-", "") not in ("UTF8", "USASCII"):
+        options["multiLine"] = "true"  # such files (UTF-16, ...) are read whole, per file
+    raw = (spark.read.options(**options)
            .option("inferSchema", "false")
            .option("mode", "FAILFAST")
            .csv(paths))

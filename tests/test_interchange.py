@@ -124,3 +124,25 @@ def test_empty_inputs_fail_before_writing(spark, extract):
 def test_one_association_is_enough(spark, extract):
     records, empty = checked_records(fixtures.associations(spark, ["0000000001"]), extract)
     assert not empty and records.count() == 1
+
+
+def test_interchange_from_files(spark, extract, scratch):
+    from rosterflow.plans.interchange import interchange_from_files
+    from rosterflow.sources.tsv import write_tsv
+
+    # a made-up association interchange file, split over two files
+    head = ('<?xml version="1.0" encoding="UTF-8"?>\n'
+            f'<InterchangeStaffAssociation xmlns="{NAMESPACE}">\n')
+    first = [fixtures.association_xml(t) for t in ["0000000003", "0000000001"]]
+    second = [fixtures.association_xml(t) for t in ["0000000003", "0000000002", "0000000099"]]
+    os.makedirs(f"{scratch}/sis")
+    for name, recs in (("a_1.xml", first), ("a_2.xml", second)):
+        with open(f"{scratch}/sis/{name}", "w", encoding="utf-8") as handle:
+            handle.write(head + "\n".join(recs) + "\n</InterchangeStaffAssociation>\n")
+    write_tsv(extract.orderBy("Employee"), f"{scratch}/extract", single_file=True)
+    records = interchange_from_files(spark, [f"{scratch}/sis/a_1.xml", f"{scratch}/sis/a_2.xml"],
+                                     f"{scratch}/extract", f"{scratch}/out", RUN)
+    got = records.orderBy("seq").collect()
+    assert [r.LastSurname for r in got] == ["New", "Stone", "Peña & <R>"]
+    assert [r.YearsOfPriorTeachingExperience for r in got] == ["200", "3", "0"]
+    assert os.path.exists(f"{scratch}/out/{NAME}")
