@@ -99,3 +99,17 @@ def suffix_label_by_gen_code(col: Column) -> Column:
 def flag_to_text(col: Column, true_code: str) -> Column:
     """'true' when the coded value equals ``true_code``; 'false' otherwise, NULL included."""
     return F.when(code_key(col) == F.lit(true_code.upper()), F.lit("true")).otherwise(F.lit("false"))
+
+
+_TABLES = {
+    "degree": (DEGREE_CODES, "code string, label string, dtype string"),
+    "race": (RACE_CODES, "code string, label string, race_code string, race string"),
+    "sex": (SEX_CODES, "code string, label string, sex string"),
+    "suffix": (SUFFIX_CODES, "code string, label string, name_suffix string, gen_code string"),
+}
+
+
+def code_table(spark, name: str):
+    """One state code table as a small DataFrame, for reports and joins by hand."""
+    rows, ddl = _TABLES[name]
+    return spark.createDataFrame(list(rows), ddl)

@@ -98,3 +98,10 @@ def test_file_stamp(spark):
 def test_split_list_keeps_empty_items(spark):
     assert one(spark, split_list, "") == [""]
     assert one(spark, split_list, "a,,b") == ["a", "", "b"]
+
+
+def test_code_tables_as_frames(spark):
+    suffix = codes.code_table(spark, "suffix").orderBy("code").collect()
+    assert [r.label for r in suffix][:3] == ["Jr", "Sr", "II"]
+    assert suffix[9].name_suffix is None and suffix[9].gen_code == "A"
+    assert codes.code_table(spark, "race").count() == 5
