@@ -182,11 +182,13 @@ def staff_interchange_from_extract_file(spark: SparkSession, table_dir: str,
     """The interchange built the hand-off way: through a saved tab-delimited extract.
 
     The live extract is written ordered by Employee as one file, read back by
-    header name as text, and for each id the line that comes last in the file wins.
+    header name as text, and for each id the line that comes last in the file
+    wins.  Lines of one Employee are ordered by their other columns, so the
+    line that wins is the one ``staff_interchange_live`` picks.
     """
     t = Tables(spark, table_dir)
     base = run_dir(spark, "staff_interchange_from_extract_file")
-    write_tsv(live_extract_from(t).orderBy("Employee"), f"{base}/extract", single_file=True)
+    write_tsv(live_extract_from(t).orderBy(*EXTRACT_COLUMNS), f"{base}/extract", single_file=True)
     text = read_tsv(spark, f"{base}/extract", EXTRACT_COLUMNS, with_position=True)
     return _build_and_write(spark, t.assoc_xml, text, "staff_interchange_from_extract_file",
                             run_ts, order=("_pos",), out_dir=f"{base}/interchange")
@@ -554,3 +556,5 @@ SELECT seq,
        coalesce(DistrictId, '') AS StateOrganizationId, coalesce(StaffTypeCode, '') AS StaffTypeCode
 FROM m
 """
+
+STAFF_INTERCHANGE_FROM_EXTRACT_FILE_SQL = STAFF_INTERCHANGE_LIVE_SQL
