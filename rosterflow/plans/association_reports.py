@@ -61,14 +61,20 @@ def association_ingest(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def association_record_dedup(spark: SparkSession, table_dir: str) -> DataFrame:
-    """One row per record position, with its redeliveries and replayed copies."""
+    """One row per record position, with its redeliveries and replayed copies.
+
+    Copies are first collapsed per (position, delivery time), then per
+    position, so no distinct-count has to replicate the record text.
+    """
     assoc = Tables(spark, table_dir).assoc_xml
-    return assoc.groupBy("file_name", "rec_no").agg(
+    per_delivery = assoc.groupBy("file_name", "rec_no", "received_at").agg(
+        F.min("record_xml").alias("record_xml"), F.count(F.lit(1)).alias("_copies"))
+    return per_delivery.groupBy("file_name", "rec_no").agg(
         F.min("record_xml").alias("record_xml"),
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
-        F.count_distinct("received_at").alias("deliveries"),
-        F.count(F.lit(1)).alias("copies"))
+        F.count(F.lit(1)).alias("deliveries"),
+        F.sum("_copies").alias("copies"))
 
 
 def association_file_inventory(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -132,20 +138,18 @@ def approx_records_per_teacher_quantiles(spark: SparkSession, table_dir: str) ->
 def association_record_issues(spark: SparkSession, table_dir: str) -> DataFrame:
     """Association rows whose teacher id is missing, empty, padded or unknown.
 
-    Unknown ids are found once per distinct id (a small anti-join against the
-    extract's ids) and then joined back to the rows that carry them.
+    Records are parsed once and joined to the distinct upper-cased ids of the
+    live extract (one row per id, so the join cannot fan out); a teacher id
+    with no partner there is unknown.
     """
     t = Tables(spark, table_dir)
     rows = with_teachers(t.assoc_xml.select("file_name", "rec_no", "received_at", "record_xml"))
     known = live_extract_from(t).select(lookup_key(F.col("UniqueStateId")).alias("_key")).distinct()
-    ids = rows.where(F.col("teacher_id").isNotNull()).select("teacher_id").distinct()
-    unknown = (ids.join(known, F.upper(ids.teacher_id) == known._key, "left_anti")
-               .select("teacher_id", F.lit(True).alias("_unknown")))
-    flagged = rows.join(unknown, "teacher_id", "left")
+    flagged = rows.join(known, F.upper(rows.teacher_id) == known._key, "left")
     issue = (F.when(F.col("teacher_id").isNull(), "no_teacher_reference")
              .when(F.col("teacher_id") == "", "empty_teacher_id")
              .when(F.col("teacher_id").rlike(r"^\s|\s$"), "untrimmed_teacher_id")
-             .when(F.col("_unknown"), "unknown_teacher"))
+             .when(F.col("_key").isNull(), "unknown_teacher"))
     return (flagged.select("file_name", "rec_no", "received_at", issue.alias("issue"))
             .where(F.col("issue").isNotNull()))
 
