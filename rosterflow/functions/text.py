@@ -38,8 +38,3 @@ def code_key(col: Column) -> Column:
 def split_list(col: Column, sep: str = ",") -> Column:
     """Split on every separator without trimming; '' gives one empty item."""
     return F.split(col, sep, -1)
-
-
-def is_blank(col: Column) -> Column:
-    """True for '' and for text made of spaces only (NULL gives NULL)."""
-    return F.trim(col) == ""

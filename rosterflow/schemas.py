@@ -47,9 +47,6 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
         "file_name string, rec_no bigint, record_xml string, received_at timestamp_ntz"),
 }
 
-LIVE_TABLES = ("employee", "empuser", "person", "empl_races", "emp_degree", "pem_prof")
-STAGED_TABLES = ("pem_040", "pem_043", "pem_prof")
-
 # The 15 columns of the staff extract, in file order.
 EXTRACT_COLUMNS = (
     "Employee", "UniqueStateId", "StateId", "FirstName", "MiddleName", "LastName",

@@ -42,6 +42,7 @@ def test_identity_clusters_match_union_find(spark, tiny_dir):
 
 
 def test_identity_clusters_chain(spark, scratch):
+    # made-up employees and identifiers: 1-2 share an ssn, 3-5 share a unique id
     employee = fixtures.frame(spark, "employee", [
         (1, "111-11-1111", "A", None, "A", None, None),
         (2, "111111111", "B", None, "B", None, None),
