@@ -9,7 +9,6 @@ in one task.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,29 +34,30 @@ QUANTILE_ACCURACY = 10000
 def ingest_associations(assoc: DataFrame, out_dir: str) -> tuple[str, str]:
     """Parse records once; write the typed table and the quarantine of malformed ones.
 
-    Returns the paths of the parsed table and of the quarantine.
+    One pass: every row is parsed once and written once, into the folder
+    ``well_formed=true`` (typed columns) or ``well_formed=false`` (file name,
+    record number and the raw text).  Returns the paths of both folders.
     """
-    parsed = typed_records(assoc).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        good, bad = f"{out_dir}/parsed", f"{out_dir}/quarantine"
-        parsed.where(F.col("_ok")).select(*INGEST_COLUMNS).write.parquet(good)
-        (parsed.where(~F.col("_ok"))
-         .select("file_name", "rec_no", F.col("record_xml").alias("raw_text"))
-         .write.parquet(bad))
-    finally:
-        parsed.unpersist()
-    return good, bad
+    parsed = typed_records(assoc)
+    ok = F.col("_ok")
+    rows = parsed.select(
+        *[F.when(ok, F.col(c)).alias(c) if c not in ("file_name", "rec_no") else F.col(c)
+          for c in INGEST_COLUMNS],
+        F.when(~ok, F.col("record_xml")).alias("raw_text"),
+        ok.alias("well_formed"))
+    rows.write.partitionBy("well_formed").parquet(out_dir)
+    return f"{out_dir}/well_formed=true", f"{out_dir}/well_formed=false"
 
 
 def association_ingest(spark: SparkSession, table_dir: str) -> DataFrame:
     """Parse received association records into typed rows and save them.
 
-    Records that do not parse are written to a quarantine table with their file
-    name, record number and raw text; the parsed table is returned.
+    Records that do not parse are written to a quarantine folder with their
+    file name, record number and raw text; the parsed table is returned.
     """
     out = run_dir(spark, "association_ingest")
-    good, _ = ingest_associations(Tables(spark, table_dir).assoc_xml, out)
-    return spark.read.parquet(good)
+    ingest_associations(Tables(spark, table_dir).assoc_xml, out)
+    return spark.read.parquet(out).where(F.col("well_formed").cast("boolean")).select(*INGEST_COLUMNS)
 
 
 def association_record_dedup(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -32,13 +32,13 @@ def test_ingest_quarantines_malformed_records(spark, scratch):
         (fixtures.ASSOC_FILE, 3, "<Other><a>1</a></Other>", fixtures.TS(2020, 3, 6)),
     ])
     good, bad = reports.ingest_associations(assoc, f"{scratch}/ingest")
-    parsed = spark.read.parquet(good).collect()
+    parsed = spark.read.parquet(good).select(*reports.INGEST_COLUMNS).collect()
     assert [r.rec_no for r in parsed] == [1]
     row = parsed[0]
     assert row.teacher_id == "0000000001" and row.campus_id == "099901001"
     assert row.school_year == 2020 and str(row.instructional_share) == "1.00"
     assert row.file_stamp == fixtures.TS(2020, 3, 6, 12, 0)
-    quarantined = spark.read.parquet(bad).orderBy("rec_no").collect()
+    quarantined = spark.read.parquet(bad).select("file_name", "rec_no", "raw_text").orderBy("rec_no").collect()
     assert [r.rec_no for r in quarantined] == [2, 3]
     assert quarantined[1].raw_text == "<Other><a>1</a></Other>"
 
