@@ -26,11 +26,11 @@ def dense_sequence(df: DataFrame, order: Sequence[str | Column], name: str = "se
     ``order`` must be a total order on the rows (unique keys) for the numbering
     to be reproducible.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_dir(df.sparkSession)
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = (df.repartitionByRange(n, *cols)
+    # without an explicit count, adaptive execution may merge small ranges
+    by_range = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
+    ranged = (by_range
               .sortWithinPartitions(*cols)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()
