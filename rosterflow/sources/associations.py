@@ -61,19 +61,23 @@ def _root_is_association(text: Column) -> Column:
     return text.rlike(r"^\s*<" + ROW_TAG + r"[\s/>]")
 
 
+SPREAD_RATIO = 4  # spread only when the scan would keep at most 1/SPREAD_RATIO of the cores busy
+
+
 def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer partitions than cores.
+    """Spread rows over the cores when the scan yields far fewer partitions than cores.
 
-    XML parsing is CPU-bound and per row; a table stored as a few large row
-    groups would otherwise be parsed by a few tasks.  Inputs that already scan
-    as many partitions (the usual case for large tables) are left alone, so
-    no shuffle is added where it would not pay.
+    XML parsing is CPU-bound and per row; a table stored as one or a few large
+    row groups would otherwise be parsed by a few tasks.  The spread is a hash
+    shuffle of the raw text, so it is used only when it multiplies the
+    parallelism several times over; a large table that already scans as many
+    partitions is parsed where it is read, with no shuffle.
     """
     if df.isStreaming:
         return df
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() * SPREAD_RATIO <= cores:
         # hash on the record's position: no pre-sort of the text is needed,
         # unlike a round-robin repartition
         return df.repartition(cores, "file_name", "rec_no")
