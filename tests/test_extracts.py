@@ -104,3 +104,25 @@ def test_tsv_reader_rejects_missing_column_and_header_only(spark, scratch):
 def test_table_schemas_cover_every_table():
     assert set(TABLE_SCHEMAS) >= {"employee", "empuser", "person", "empl_races", "emp_degree",
                                   "pem_prof", "pem_040", "pem_043", "assoc_xml"}
+
+
+def test_later_line_wins_across_file_splits(spark, scratch):
+    """A file read in many splits still lets the later of two lines for an id win."""
+    from rosterflow.plans.interchange import extract_lookup
+
+    # made-up extract lines: the id "DUP" appears first and last in one file
+    rows = [("1", "DUP", "first")] + [(str(i), f"ID{i:06d}", "x" * 40) for i in range(2, 4000)] + \
+        [("2", "dup", "last")]
+    lines = ["Employee\tUniqueStateId\tFirstName"] + ["\t".join(r) for r in rows]
+    path = f"{scratch}/big.tsv"
+    with open(path, "w", encoding="utf-8") as handle:
+        handle.write("\n".join(lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        text = read_tsv(spark, path, ["Employee", "UniqueStateId", "FirstName"], with_position=True)
+        assert text.rdd.getNumPartitions() > 4
+        winner = extract_lookup(text, order=("_pos",)).where("lookup_key = 'DUP'").first()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert (winner.Employee, winner.UniqueStateId, winner.FirstName) == ("2", "dup", "last")
