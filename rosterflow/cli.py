@@ -22,6 +22,7 @@ from rosterflow.sources.tsv import write_tsv
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run one command, return the exit status."""
     parser = argparse.ArgumentParser(prog="rosterflow")
     parser.add_argument("--master", default=None)
     sub = parser.add_subparsers(dest="command", required=True)

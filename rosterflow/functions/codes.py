@@ -75,14 +75,17 @@ def decode(col: Column, pairs: Sequence[tuple[str | None, str]],
 
 
 def degree_label(col: Column, default=None) -> Column:
+    """Degree label of a dtype code, ``default`` when it does not decode."""
     return decode(col, [(dtype, label) for _, label, dtype in DEGREE_CODES], default)
 
 
 def sex_label(col: Column) -> Column:
+    """Female or Male for the sex code; NULL otherwise."""
     return decode(col, [(key, label) for _, label, key in SEX_CODES])
 
 
 def race_label(col: Column) -> Column:
+    """Race label of a race code; NULL otherwise."""
     return decode(col, [(key, label) for _, label, key, _ in RACE_CODES])
 
 

@@ -22,6 +22,7 @@ def strip_hyphens(col: Column) -> Column:
 
 
 def null_to_empty(col: Column) -> Column:
+    """NULL becomes ''."""
     return F.coalesce(col, F.lit(""))
 
 

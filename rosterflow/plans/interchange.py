@@ -265,6 +265,7 @@ def teacher_roster(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def association_teacher_ids(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every association record that names a teacher, with the id exactly as written."""
     return teacher_ids(Tables(spark, table_dir).assoc_xml)
 
 
@@ -424,6 +425,7 @@ SELECT * EXCLUDE (rn) FROM (
 
 
 def matches_sql(extract_sql: str) -> str:
+    """Matched teachers with their extract row and seq, as SQL."""
     return f"""
 SELECT r.teacher_id, r.first_file, r.first_rec_no, r.records, l.*,
        row_number() OVER (ORDER BY r.first_file, r.first_rec_no) AS seq

@@ -113,6 +113,7 @@ def build_live_extract(employee: DataFrame, empuser: DataFrame, person: DataFram
 
 
 def live_extract_from(tables: Tables, **kwargs) -> DataFrame:
+    """The live extract over the tables of one folder."""
     return build_live_extract(tables.employee, tables.empuser, tables.person,
                               tables.empl_races, tables.emp_degree, tables.pem_prof, **kwargs)
 
@@ -143,15 +144,18 @@ def extract_tsv_round_trip(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def employee_unique_state_id(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each employee's unique state id from the state-reporting page (NULL ids dropped)."""
     t = Tables(spark, table_dir)
     return unique_state_ids(t.employee, t.empuser)
 
 
 def prior_teaching_years_live(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Years of prior teaching per state-reporting page row, rounded; NULL gives 0."""
     return prior_teaching_years(Tables(spark, table_dir).empuser)
 
 
 def highest_degree_live(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The highest degree of employees with exactly one degree row marked highest."""
     return highest_degrees(Tables(spark, table_dir).emp_degree)
 
 
@@ -165,26 +169,31 @@ def race_list_live(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def hispanic_flag_live(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The ethnicity code as 'true' (Hispanic or Latino) or 'false'."""
     person = Tables(spark, table_dir).person
     return person.select("empl_no", codes.flag_to_text(F.col("ethnic_code"), "H").alias("hispanic"))
 
 
 def sex_label_live(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The sex code as Female, Male or NULL."""
     person = Tables(spark, table_dir).person
     return person.select("empl_no", codes.sex_label(F.col("sex")).alias("sex"))
 
 
 def name_suffix_label_live(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The name suffix as a state generation-code label, or ''."""
     employee = Tables(spark, table_dir).employee
     return employee.select("empl_no", codes.suffix_label_by_name(F.col("name_suffix")).alias("suffix"))
 
 
 def birth_date_live(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The birth timestamp reduced to a calendar date, with no time-zone shift."""
     employee = Tables(spark, table_dir).employee
     return employee.select("empl_no", calendar_date(F.col("birthdate")).alias("birth_date"))
 
 
 def district_id(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The one district id every staff record carries."""
     pem_prof = Tables(spark, table_dir).pem_prof
     return pem_prof.agg(F.coalesce(F.min("dist_id"), F.lit("")).alias("district_id"))
 

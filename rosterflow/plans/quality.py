@@ -85,6 +85,7 @@ def reconcile_extracts(live: DataFrame, staged: DataFrame) -> DataFrame:
 
 
 def live_vs_staged_reconciliation(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Employees on which the live and staged extracts disagree, and in which columns."""
     t = Tables(spark, table_dir)
     return reconcile_extracts(live_extract_from(t), staged_extract_from(t))
 

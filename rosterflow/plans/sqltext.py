@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 
 def quote(text: str | None) -> str:
+    """A SQL string literal (or NULL)."""
     if text is None:
         return "NULL"
     return "'" + text.replace("'", "''") + "'"
@@ -24,5 +25,6 @@ def case_sql(expr: str, pairs: Sequence[tuple[str | None, str]], default: str |
 
 
 def values_sql(rows: Sequence[Sequence[str | None]], names: Sequence[str]) -> str:
+    """An inline VALUES table with named columns."""
     body = ", ".join("(" + ", ".join(quote(v) for v in row) + ")" for row in rows)
     return f"(VALUES {body}) AS t({', '.join(names)})"

@@ -107,10 +107,12 @@ def teacher_id_col() -> Column:
 
 
 def campus_id_col() -> Column:
+    """The campus (section StateOrganizationId) of a parsed record."""
     return F.col("_rec.SectionReference.SectionIdentity.StateOrganizationId")
 
 
 def section_code_col() -> Column:
+    """The UniqueSectionCode of a parsed record."""
     return F.col("_rec.SectionReference.SectionIdentity.UniqueSectionCode")
 
 
@@ -156,6 +158,7 @@ def file_district(file_name: Column) -> Column:
 
 
 def file_campus(file_name: Column) -> Column:
+    """Campus of an interchange file: the second '_' field of its name."""
     return F.split_part(file_name, F.lit("_"), F.lit(2))
 
 

@@ -47,10 +47,12 @@ def run_timestamp(run_ts: datetime.datetime | None = None) -> Column:
 
 
 def stamp_col(run_ts: datetime.datetime | None = None) -> Column:
+    """The backdated stamp of the run time, yyyyMMddHHmm."""
     return backdated_stamp(run_timestamp(run_ts), BACKDATE_YEARS)
 
 
 def document_name(district: Column, run_ts: datetime.datetime | None = None) -> Column:
+    """The interchange file name of a district's Staff document."""
     return F.concat(F.coalesce(district, F.lit("")), F.lit(NAME_MIDDLE), stamp_col(run_ts),
                     F.lit(NAME_SUFFIX))
 
