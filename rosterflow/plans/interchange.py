@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.operators.records import render_staff_xml, required_gaps, staff_record_columns
 from rosterflow.operators.relational import first_seen, last_wins
-from rosterflow.operators.sequence import dense_sequence
+from rosterflow.operators.sequence import dense_sequence, dense_sequence_with_total
 from rosterflow.plans.live_extract import LIVE_STAFF_EXTRACT_SQL, live_extract_from
 from rosterflow.plans.staged_extract import STAGED_STAFF_EXTRACT_SQL, staged_extract_from
 from rosterflow.schemas import EXTRACT_COLUMNS, STAFF_RECORD_COLUMNS
@@ -88,13 +88,19 @@ def match_teachers(teachers: DataFrame, lookup: DataFrame, district: bool = Fals
 
 def number_records(matches: DataFrame, within_district: bool = False) -> DataFrame:
     """Add ``seq`` by first position (within each district if asked)."""
+    return number_and_count(matches, within_district)[0]
+
+
+def number_and_count(matches: DataFrame, within_district: bool = False) -> tuple[DataFrame, int]:
+    """``number_records`` plus the number of records."""
     if not within_district:
-        return dense_sequence(matches, ["first_file", "first_rec_no"])
-    numbered = dense_sequence(matches, ["district", "first_file", "first_rec_no"], "_global")
+        return dense_sequence_with_total(matches, ["first_file", "first_rec_no"])
+    numbered, total = dense_sequence_with_total(matches, ["district", "first_file", "first_rec_no"],
+                                                "_global")
     starts = numbered.groupBy("district").agg(F.min("_global").alias("_start"))
     return (numbered.join(starts, "district")
             .withColumn("seq", F.col("_global") - F.col("_start") + 1)
-            .drop("_global", "_start"))
+            .drop("_global", "_start")), total
 
 
 def staff_records(numbered: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -111,8 +117,15 @@ def interchange_records(assoc: DataFrame, extract: DataFrame, order: tuple[str,
 def records_for_ids(ids: DataFrame, extract: DataFrame, order: tuple[str, ...] = ("Employee",),
                     keep: tuple[str, ...] = ()) -> DataFrame:
     """Staff records from teacher ids (file_name, rec_no, teacher_id) and an extract."""
+    return counted_records_for_ids(ids, extract, order, keep)[0]
+
+
+def counted_records_for_ids(ids: DataFrame, extract: DataFrame, order: tuple[str, ...] = ("Employee",),
+                            keep: tuple[str, ...] = ()) -> tuple[DataFrame, int]:
+    """``records_for_ids`` plus the number of records."""
     matches = match_teachers(roster(ids), extract_lookup(extract, order))
-    return staff_records(number_records(matches), keep)
+    numbered, total = number_and_count(matches)
+    return staff_records(numbered, keep), total
 
 
 def write_interchange(records: DataFrame, out_dir: str, run_ts: datetime.datetime | None = None,
@@ -139,8 +152,8 @@ def checked_records(assoc: DataFrame, extract: DataFrame, order: tuple[str, ...]
     Records exist only when both inputs have rows, so the inputs are checked
     only when no record was found.  Returns the records and whether they are empty.
     """
-    records = interchange_records(assoc, extract, order, keep)
-    empty = records.isEmpty()
+    records, total = counted_records_for_ids(teacher_ids(assoc), extract, order, keep)
+    empty = total == 0
     if empty:
         require_rows(assoc, "association records")
         require_rows(extract, "staff extract")
