@@ -4,6 +4,7 @@
     python -m rosterflow.cli staged-extract --tables DIR --out DIR [--intended-suffix]
     python -m rosterflow.cli interchange --associations FILE... --extract PATH --out DIR
                                          [--run-time 2020-03-06T14:05] [--encoding UTF-16]
+                                         [--skip-malformed]
 
 Without ``--master`` the session comes from the environment (spark-submit).
 """
@@ -40,13 +41,15 @@ def main(argv: list[str] | None = None) -> int:
     inter.add_argument("--out", required=True)
     inter.add_argument("--run-time", default=None, help="local run time, ISO format (default: now)")
     inter.add_argument("--encoding", default="UTF-8")
+    inter.add_argument("--skip-malformed", action="store_true",
+                       help="leave out association records that do not parse instead of failing")
     args = parser.parse_args(argv)
 
     spark = build_session(master=args.master)
     if args.command == "interchange":
         run_ts = datetime.datetime.fromisoformat(args.run_time) if args.run_time else None
         records = interchange_from_files(spark, args.associations, args.extract, args.out, run_ts,
-                                         args.encoding)
+                                         args.encoding, skip_malformed=args.skip_malformed)
         print(f"{records.count()} Staff records written to {args.out}")
         return 0
     tables = Tables(spark, args.tables)

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -247,22 +248,36 @@ def multi_district_staff_interchange(spark: SparkSession, table_dir: str,
     return records
 
 
+class MalformedInputError(ValueError):
+    """An association file holds records the XML parser rejects."""
+
+
 def interchange_from_files(spark: SparkSession, association_paths, extract_paths, out_dir: str,
                            run_ts: datetime.datetime | None = None, encoding: str = "UTF-8",
-                           row_tag: str = "TeacherSectionAssociation") -> DataFrame:
+                           row_tag: str = "TeacherSectionAssociation",
+                           skip_malformed: bool = False) -> DataFrame:
     """The whole hand-off run from files: association XML files plus a saved extract.
 
     Reads the teacher-section associations from interchange XML files, the
     staff extract from tab-delimited text by header name (the last line for an
     id wins), and writes the Staff interchange document(s) to ``out_dir``.
-    Fails before writing when either input has no records.
+    Fails before writing when either input has no records, or when a record
+    does not parse (unless ``skip_malformed``).
     """
-    records = read_association_files(spark, association_paths, row_tag)
-    if records.isEmpty():
-        raise EmptyInputError("association files hold no association records")
-    text = read_tsv(spark, extract_paths, EXTRACT_COLUMNS, with_position=True, encoding=encoding)
-    staff = records_for_ids(file_teacher_ids(records), text, order=("_pos",))
-    write_interchange(staff, out_dir, run_ts)
+    records = read_association_files(spark, association_paths, row_tag).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = records.agg(F.count("_rec").alias("rows"),
+                             F.count(F.when(~F.col("_ok"), 1)).alias("bad")).first()
+        if counts.rows == 0:
+            raise EmptyInputError("association files hold no association records")
+        if counts.bad and not skip_malformed:
+            raise MalformedInputError(f"{counts.bad} association records do not parse")
+        text = read_tsv(spark, extract_paths, EXTRACT_COLUMNS, with_position=True, encoding=encoding)
+        staff, total = counted_records_for_ids(file_teacher_ids(records), text, order=("_pos",))
+        write_interchange(staff, out_dir, run_ts, empty=total == 0)
+    finally:
+        records.unpersist()
     return staff
 
 

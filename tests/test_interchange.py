@@ -145,3 +145,22 @@ def test_interchange_from_files(spark, extract, scratch):
     assert [r.LastSurname for r in got] == ["New", "Stone", "Peña & <R>"]
     assert [r.YearsOfPriorTeachingExperience for r in got] == ["200", "3", "0"]
     assert os.path.exists(f"{scratch}/out/{NAME}")
+
+
+def test_interchange_from_files_rejects_malformed_records(spark, extract, scratch):
+    from rosterflow.plans.interchange import MalformedInputError, interchange_from_files
+    from rosterflow.sources.tsv import write_tsv
+
+    os.makedirs(f"{scratch}/sis")
+    # a deliberately broken record, made up for the test
+    broken = "<TeacherSectionAssociation><TeacherReference></TeacherSectionAssociation>"
+    with open(f"{scratch}/sis/a.xml", "w", encoding="utf-8") as handle:
+        handle.write(f'<InterchangeStaffAssociation xmlns="{NAMESPACE}">'
+                     + fixtures.association_xml("0000000001") + broken
+                     + "</InterchangeStaffAssociation>")
+    write_tsv(extract, f"{scratch}/extract", single_file=True)
+    with pytest.raises(MalformedInputError):
+        interchange_from_files(spark, f"{scratch}/sis/a.xml", f"{scratch}/extract", f"{scratch}/out", RUN)
+    records = interchange_from_files(spark, f"{scratch}/sis/a.xml", f"{scratch}/extract",
+                                     f"{scratch}/out2", RUN, skip_malformed=True)
+    assert [r.StaffUniqueStateId for r in records.collect()] == ["0000000001"]
