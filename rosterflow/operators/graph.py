@@ -2,8 +2,10 @@
 
 Nodes that share a key belong together, transitively.  Each round every key
 takes the smallest label of its nodes and every node the smallest label of its
-keys (two partial aggregations and two joins on the keys); rounds repeat
-until no label changes.  Labels are checkpointed into the shared folder every
+keys (two partial aggregations and two joins on the keys); then every node also
+takes its label's own label (pointer jumping, one more join), which makes long
+chains settle in a logarithmic number of rounds.  Rounds repeat until no label
+changes.  Labels are checkpointed into the shared folder every
 round, so the lineage stays short and a lost executor costs one round at most.
 A key shared by very many nodes is reduced by the partial ``min`` before its
 shuffle, and its skewed join partition is split by adaptive execution.
@@ -31,9 +33,14 @@ def connected_components(nodes: DataFrame, members: DataFrame, max_rounds: int =
         key_label = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
         offered = (edges.join(key_label, "key").groupBy("node")
                    .agg(F.min("key_label").alias("offered")))
-        updated = (labels.join(offered, "node", "left")
+        stepped = (labels.join(offered, "node", "left")
                    .select("node", "label",
-                           F.least(F.col("label"), F.coalesce("offered", "label")).alias("new_label"))
+                           F.least(F.col("label"), F.coalesce("offered", "label")).alias("new_label")))
+        # a label is always a node of the same component, so its label is too
+        hop = stepped.select(F.col("node").alias("_via"), F.col("new_label").alias("_hop"))
+        updated = (stepped.join(hop, stepped.new_label == hop._via, "left")
+                   .select("node", "label",
+                           F.least(F.col("new_label"), F.coalesce("_hop", "new_label")).alias("new_label"))
                    .checkpoint(eager=True))
         changed = updated.where(F.col("new_label") != F.col("label")).limit(1).count()
         labels = updated.select("node", F.col("new_label").alias("label"))
