@@ -71,3 +71,12 @@ def test_records_for_ids_accepts_any_id_source(spark):
                                 "file_name string, rec_no long, teacher_id string")
     got = [r.StaffUniqueStateId for r in records_for_ids(ids, extract).orderBy("seq").collect()]
     assert got == ["0000000002", "0000000007"]
+
+
+def test_interchange_file_name_job(spark, tiny_dir):
+    from rosterflow.plans.live_extract import district_id
+    district = district_id(spark, tiny_dir).first().district_id
+    rows = interchange.interchange_file_name(spark, tiny_dir, run_ts=RUN).collect()
+    records = interchange.staff_interchange_live(spark, tiny_dir, run_ts=RUN).count()
+    assert [(r.district_id, r.stamp, r.records) for r in rows] == [(district, "192003061405", records)]
+    assert rows[0].file_name == f"{district}_000_2020TSDS_192003061405_InterchangeStaffAssociationExtension.xml"
