@@ -209,21 +209,28 @@ def staff_interchange_from_extract_file(spark: SparkSession, table_dir: str,
 
 
 def staff_interchange_sharded(spark: SparkSession, table_dir: str, shards: int = 1,
-                              run_ts: datetime.datetime | None = None) -> DataFrame:
+                              run_ts: datetime.datetime | None = None,
+                              max_records: int | None = None) -> DataFrame:
     """The live interchange split into ``shards`` complete documents of similar size.
 
     Shard k holds a contiguous range of seq; each shard's documents go to their
-    own folder, so no single writer handles the whole roster.
+    own folder, so no single writer handles the whole roster.  With
+    ``max_records`` the number of shards is chosen so that no document holds
+    more records than that.
     """
-    if shards < 1:
-        raise ValueError("shards must be a positive integer")
+    if shards < 1 or (max_records is not None and max_records < 1):
+        raise ValueError("shards and max_records must be positive integers")
     t = Tables(spark, table_dir)
-    records, empty = checked_records(t.assoc_xml, live_extract_from(t))
-    total = records.agg(F.max("seq").alias("n")).scalar()
+    records, total = counted_records_for_ids(teacher_ids(t.assoc_xml), live_extract_from(t))
+    if total == 0:
+        require_rows(t.assoc_xml, "association records")
+        require_rows(live_extract_from(t), "staff extract")
+    if max_records is not None:
+        shards = max(1, -(-total // max_records))
     sharded = records.withColumn(
-        "shard", F.floor((F.col("seq") - 1) * F.lit(shards) / total).cast("int"))
+        "shard", F.floor((F.col("seq") - 1) * F.lit(shards) / F.lit(max(total, 1))).cast("int"))
     write_interchange(sharded, run_dir(spark, "staff_interchange_sharded"), run_ts,
-                      folder=F.concat(F.lit("shard-"), F.col("shard").cast("string")), empty=empty)
+                      folder=F.concat(F.lit("shard-"), F.col("shard").cast("string")), empty=total == 0)
     return sharded
 
 

@@ -80,3 +80,10 @@ def test_interchange_file_name_job(spark, tiny_dir):
     records = interchange.staff_interchange_live(spark, tiny_dir, run_ts=RUN).count()
     assert [(r.district_id, r.stamp, r.records) for r in rows] == [(district, "192003061405", records)]
     assert rows[0].file_name == f"{district}_000_2020TSDS_192003061405_InterchangeStaffAssociationExtension.xml"
+
+
+def test_shards_bounded_by_record_count(spark, tiny_dir):
+    sharded = interchange.staff_interchange_sharded(spark, tiny_dir, run_ts=RUN, max_records=40)
+    sizes = {r.shard: r["count"] for r in sharded.groupBy("shard").count().collect()}
+    assert max(sizes.values()) <= 40
+    assert sum(sizes.values()) == interchange.staff_interchange_live(spark, tiny_dir, run_ts=RUN).count()
