@@ -153,6 +153,16 @@ def duplicate_classes(documents: DataFrame, threshold: float = SIMILARITY) -> Da
         F.col("id").alias("doc_id"), own.alias("class_id"))
 
 
+def keep_one_of_each(documents: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
+    """The rows of ``documents``, with all their columns, without near copies.
+
+    Of each class the document with the smallest id stays; of rows that repeat
+    both id and text, one.
+    """
+    copies = duplicate_classes(documents, threshold).where("doc_id != class_id").select("doc_id").distinct()
+    return documents.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(documents.columns)
+
+
 def document_duplicates(spark: SparkSession, location: str) -> DataFrame:
     """Near-duplicate class of every document."""
     return duplicate_classes(read_table(spark, location, "documents"))

@@ -28,6 +28,7 @@ PASSAGE_BYTES = 512
 GRAM_BUCKETS = 256
 FEATURES = 256 + GRAM_BUCKETS
 TRAINING_DOCUMENTS = 4000
+THRESHOLD = 0.3
 
 
 def passage_counts(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -141,6 +142,14 @@ def train_passage_model(sample: DataFrame) -> PassageModel:
     return PassageModel().fit(np.concatenate(bags), bounds, rows.column("label").to_numpy().astype(np.float32))
 
 
+def _scores(texts: pa.Array, model: PassageModel) -> np.ndarray:
+    scores = np.zeros(len(texts))
+    for block in text_blocks(texts):
+        counts, bounds = passage_counts(block)
+        scores[block.first:block.first + len(bounds) - 1] = model.forward(_scaled(counts), bounds)["y"]
+    return scores
+
+
 def score_passages(documents: DataFrame, model: PassageModel) -> DataFrame:
     """``doc_id, score`` of every row of ``documents``; null texts count as empty.
 
@@ -152,28 +161,37 @@ def score_passages(documents: DataFrame, model: PassageModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = np.zeros(len(batch))
-            for block in text_blocks(batch.column("text")):
-                counts, bounds = passage_counts(block)
-                scores[block.first:block.first + len(bounds) - 1] = shared.value.forward(_scaled(counts), bounds)["y"]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
+            scores = pa.array(_scores(batch.column("text"), shared.value))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), scores], ["doc_id", "score"])
 
     return map_batches(documents.select("doc_id", "text"), score,
                        f"doc_id {id_type.simpleString()}, score double")
 
 
-def quality_scores(documents: DataFrame, labels: DataFrame,
-                   training_documents: int = TRAINING_DOCUMENTS) -> DataFrame:
-    """Score every document by a model fitted on ``training_documents`` labelled ones.
+def train_on_labels(documents: DataFrame, labels: DataFrame,
+                    training_documents: int = TRAINING_DOCUMENTS) -> PassageModel:
+    """Model fitted on ``training_documents`` of the documents with a quality label.
 
     Documents whose id has crc32 remainder 0 modulo 5 take no part in training.
     """
-    sample = labelled_sample(documents, labels, "quality", id_remainder("doc_id", 5) != 0, training_documents)
-    return score_passages(documents, train_passage_model(sample))
+    return train_passage_model(
+        labelled_sample(documents, labels, "quality", id_remainder("doc_id", 5) != 0, training_documents))
+
+
+def keep_good(documents: DataFrame, model: PassageModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``documents``, with all their columns, that score at least ``threshold``."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(batch.column("text"), shared.value) >= threshold))
+
+    return map_batches(documents, keep, documents.schema)
 
 
 def document_quality(spark: SparkSession, location: str) -> DataFrame:
     """Quality score of every document; ``held_out`` marks those kept out of training."""
-    scored = quality_scores(read_table(spark, location, "documents"), read_table(spark, location, "labels"))
+    documents = read_table(spark, location, "documents")
+    scored = score_passages(documents, train_on_labels(documents, read_table(spark, location, "labels")))
     return scored.select("doc_id", (id_remainder("doc_id", 5) == 0).alias("held_out"), "score",
-                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+                         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

@@ -121,31 +121,36 @@ def redact(text: str, spans: list[Span], mark: str = "[SECRET]") -> str:
     return "".join([*parts, text[past:]]) if spans else text
 
 
-SECRETS_SCHEMA = "array<struct<kind:string,start:long,end:long>>"
-
-
 def scan_secrets(documents: DataFrame) -> DataFrame:
-    """``doc_id, secrets, redacted`` of every row of ``documents``.
+    """``doc_id, secrets`` of every row of ``documents``.
 
-    ``secrets`` lists kind, start and end (characters, end exclusive), and
-    ``redacted`` is the text without them.  A null text has no secrets and stays
-    null.  Other columns are ignored; repeated rows are scanned each.
+    ``secrets`` lists kind, start and end (characters, end exclusive); null and
+    empty texts have none.  Other columns are ignored; repeated rows are scanned
+    each.
     """
     id_type = documents.schema["doc_id"].dataType
     span_type = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            found = [find_secrets(x) if x else [] for x in texts]
+            found = [find_secrets(x) if x else [] for x in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"),
-                 pa.array([[(KINDS[s.kind], s.start, s.end) for s in x] for x in found], span_type),
-                 pa.array([redact(t, x) if x else t for t, x in zip(texts, found, strict=True)], pa.string())],
-                ["doc_id", "secrets", "redacted"])
+                 pa.array([[(KINDS[s.kind], s.start, s.end) for s in x] for x in found], span_type)],
+                ["doc_id", "secrets"])
 
     return map_batches(documents.select("doc_id", "text"), scan,
-                       f"doc_id {id_type.simpleString()}, secrets {SECRETS_SCHEMA}, redacted string")
+                       f"doc_id {id_type.simpleString()}, secrets array<struct<kind:string,start:long,end:long>>")
+
+
+def redact_secrets(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents``, with all their columns, and a mark in place of every secret."""
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [redact(x, find_secrets(x)) if x else x for x in batch.column("text").to_pylist()]
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
+
+    return map_batches(documents, mark, documents.schema)
 
 
 def document_secrets(spark: SparkSession, location: str) -> DataFrame:

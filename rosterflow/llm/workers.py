@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 PACKAGE = Path(__file__).resolve().parents[1]
 
@@ -27,7 +28,7 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def map_batches(rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-                schema: str) -> DataFrame:
+                schema: str | StructType) -> DataFrame:
     """``rows.mapInArrow(function, schema)`` with this package at hand in the workers."""
     ship_library(rows.sparkSession)
     return rows.mapInArrow(function, schema)
