@@ -4,8 +4,8 @@
 2. Signatures are cut into bands; texts that agree on a band meet in its bucket.
 3. In each bucket every text is compared with one hub only, so a group of copies
    costs as many comparisons as it has texts, not their square.
-4. Linked texts form classes.  Buckets in which texts of several classes remain
-   are then compared fully across classes, so that no link is lost.
+4. Linked texts form classes.  Texts that share a bucket with another class are
+   then compared with all of it, in chunks, so that no link is lost.
 
 A comparison starts with a few bits of both signatures, inside the join.  Pairs
 that may reach the threshold are verified on the exact multiset overlap.
@@ -30,6 +30,7 @@ from rosterflow.session import shared_dir
 
 SIMILARITY = 0.8
 BAND_SLOTS = 4
+CHUNK = 128
 SKETCH = ("s0", "s1", "s2", "s3")
 
 
@@ -101,6 +102,67 @@ def _components(links: DataFrame) -> DataFrame:
         F.col("node").alias("id"), F.col("component").alias("class"))
 
 
+def _compare_chunks(threshold: float):
+    """Function that compares two lists of texts, each with each, and yields the similar pairs."""
+    def bags(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text and key of every shingle, repeats told apart by their number, and sizes of the texts."""
+        block = next(text_blocks(texts, 1 << 62))
+        found = shingle_bags(block)
+        at = np.repeat(np.arange(len(found.key)), found.weight)
+        nth = np.arange(len(at)) - np.repeat(np.cumsum(found.weight) - found.weight, found.weight)
+        return found.text[at], mix(found.key[at] + nth.astype(np.uint64)), found.total
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                ids_a, texts_a, ids_b, texts_b = (batch.column(c)[row].values for c in ("ids_a", "texts_a", "ids_b", "texts_b"))
+                (text_a, key_a, size_a), (text_b, key_b, size_b) = bags(texts_a), bags(texts_b)
+                common = np.intersect1d(key_a, key_b)
+                sides = []
+                for text, key, size in ((text_a, key_a, size_a), (text_b, key_b, size_b)):
+                    at = np.minimum(np.searchsorted(common, key), max(len(common) - 1, 0))
+                    there = common[at] == key if len(common) else np.zeros(len(key), bool)
+                    side = np.zeros((len(size), len(common)), np.float32)
+                    side[text[there], at[there]] = 1
+                    sides.append(side)
+                shared = sides[0] @ sides[1].T
+                i, j = np.nonzero(shared >= threshold * (size_a[:, None] + size_b - shared) - 1e-3)
+                yield pa.RecordBatch.from_arrays([ids_a.take(pa.array(i)), ids_b.take(pa.array(j))], ["a", "b"])
+
+    return compare
+
+
+def _links_across(met: DataFrame, classes: DataFrame, texts: DataFrame, id_type: str, threshold: float) -> DataFrame:
+    """Links between texts that share a bucket but not yet a class.
+
+    In each bucket the class with most texts is the main one; texts of other
+    classes whose sketch comes near any text of another class are strays of it.
+    All strays of a main class are compared with its texts and with one another.
+    They travel in chunks of about ``CHUNK`` texts, so that neither a row nor a
+    task holds a whole group, and only links leave the comparison.
+    """
+    placed = met.join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
+    main = (placed.groupBy("band", "class").agg(F.count(F.lit(1)).alias("texts"))
+            .groupBy("band").agg(F.max_by("class", "texts").alias("main"), F.count(F.lit(1)).alias("classes"))
+            .where("classes > 1").select("band", "main"))
+    mixed = placed.drop("texts").join(main, "band").checkpoint()
+    x, y = mixed.where("class != main").alias("x"), mixed.alias("y")
+    strays = (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.class") != F.col("y.class"))
+                     & _may_be_similar("x", "y", threshold), "left_semi")
+              .select("main", "id").distinct().withColumn("stray", F.lit(True)))
+    own = mixed.where("class = main").select("main", "id").distinct().join(strays.select("main").distinct(), "main")
+    placed = strays.unionByName(own.withColumn("stray", F.lit(False))).checkpoint()
+    sizes = placed.groupBy("main", "stray").agg(F.ceil(F.count(F.lit(1)) / CHUNK).alias("chunks"))
+    chunks = (placed.join(sizes, ["main", "stray"]).join(texts, "id")
+              .groupBy("main", "stray", F.pmod(F.xxhash64("id"), F.col("chunks")).alias("chunk"))
+              .agg(F.collect_list(F.struct("id", F.coalesce("text", F.lit("")).alias("text"))).alias("rows"))
+              .select("main", "stray", F.col("rows.id").alias("ids"), F.col("rows.text").alias("texts")).checkpoint())
+    left = chunks.where("stray").select("main", F.col("ids").alias("ids_a"), F.col("texts").alias("texts_a"))
+    right = chunks.select("main", F.col("ids").alias("ids_b"), F.col("texts").alias("texts_b"))
+    return map_batches(left.join(right, "main").drop("main"), _compare_chunks(threshold),
+                       f"a {id_type}, b {id_type}").where("a != b").distinct().checkpoint()
+
+
 def duplicate_classes(documents: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """``doc_id, class_id`` of every row: documents linked by similarity share the smallest id.
 
@@ -133,18 +195,7 @@ def duplicate_classes(documents: DataFrame, threshold: float = SIMILARITY) -> Da
     compared = _verified(near, texts, id_type)
     links = compared.where(F.col("similarity") >= threshold)
 
-    placed = (met.join(_components(links), "id", "left")
-              .withColumn("class", F.coalesce("class", "id")))
-    main = (placed.groupBy("band", "class").agg(F.count(F.lit(1)).alias("texts"))
-            .groupBy("band").agg(F.max_by("class", "texts").alias("main"), F.count(F.lit(1)).alias("classes"))
-            .where("classes > 1").select("band", "main"))
-    mixed = placed.drop("texts").join(main, "band").checkpoint()
-    x, y = mixed.where("class != main").alias("x"), mixed.alias("y")
-    across = (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.class") != F.col("y.class"))
-                     & _may_be_similar("x", "y", threshold))
-              .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-              .join(compared, ["a", "b"], "left_anti"))
-    links = links.unionByName(_verified(across, texts, id_type).where(F.col("similarity") >= threshold))
+    links = links.select("a", "b").unionByName(_links_across(met, _components(links), texts, id_type, threshold))
 
     classes = (distinct.join(_components(links).withColumnRenamed("id", "first"), "first", "left")
                .select("d0", "d1", F.coalesce("class", "first").alias("class")))
