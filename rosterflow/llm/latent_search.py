@@ -32,7 +32,7 @@ from rosterflow.llm.workers import map_batches
 BLOCK_ITEMS = 512
 RANK = 256
 PASSAGE_WORDS = 48
-TELLING_WORDS = 16
+TELLING_WORDS = 12
 LEAST_ITEM_WORDS = 5
 STEP = 8
 WINDOW_STEPS = 4
@@ -154,7 +154,7 @@ def build_index(items: list[Item], texts: DataFrame) -> ItemIndex:
     vocabulary = np.unique(np.concatenate([item.words for item in items]))
     frequency, documents = _document_frequencies(texts, vocabulary)
     # squared, as rare words must decide which passages are near
-    weight = np.log1p(documents / (frequency + 1.0)) ** 2
+    weight = np.log1p((documents + 1.0) / (frequency + 1.0)) ** 2
     passages, owners, answers = [], [], []
     for i, item in enumerate(items):
         for part in np.array_split(item.words, -(-len(item.words) // PASSAGE_WORDS)):

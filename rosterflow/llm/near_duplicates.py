@@ -30,7 +30,7 @@ from rosterflow.session import shared_dir
 
 SIMILARITY = 0.8
 BAND_SLOTS = 4
-CHUNK = 128
+CHUNK = 64
 SKETCH = ("s0", "s1", "s2", "s3")
 
 
@@ -38,7 +38,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per text: digests of its shingles, their number, band keys and a four-word sketch."""
     salts = mix(np.arange(SLOTS, dtype=np.uint64))
     for batch in batches:
-        for block in text_blocks(batch.column("text"), 1 << 21):
+        for block in text_blocks(batch.column("text")):
             bags = shingle_bags(block)
             points = mix(signatures(bags).view(np.uint64) + salts)
             bands = mix(points.reshape(len(points), -1, BAND_SLOTS).sum(axis=2, dtype=np.uint64)).view(np.int64)
@@ -156,10 +156,14 @@ def _links_across(met: DataFrame, classes: DataFrame, texts: DataFrame, id_type:
     chunks = (placed.join(sizes, ["main", "stray"]).join(texts, "id")
               .groupBy("main", "stray", F.pmod(F.xxhash64("id"), F.col("chunks")).alias("chunk"))
               .agg(F.collect_list(F.struct("id", F.coalesce("text", F.lit("")).alias("text"))).alias("rows"))
-              .select("main", "stray", F.col("rows.id").alias("ids"), F.col("rows.text").alias("texts")).checkpoint())
-    left = chunks.where("stray").select("main", F.col("ids").alias("ids_a"), F.col("texts").alias("texts_a"))
-    right = chunks.select("main", F.col("ids").alias("ids_b"), F.col("texts").alias("texts_b"))
-    return map_batches(left.join(right, "main").drop("main"), _compare_chunks(threshold),
+              .select("main", "stray", "chunk", F.col("rows.id").alias("ids"), F.col("rows.text").alias("texts"))
+              .checkpoint())
+    left = chunks.where("stray").select("main", "chunk", F.col("ids").alias("ids_a"), F.col("texts").alias("texts_a"))
+    # every chunk goes to each chunk of strays, so the comparisons of one class spread over tasks
+    right = (chunks.join(sizes.where("stray").select("main", "chunks"), "main")
+             .select("main", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("chunk"),
+                     F.col("ids").alias("ids_b"), F.col("texts").alias("texts_b")))
+    return map_batches(left.join(right, ["main", "chunk"]).drop("main", "chunk"), _compare_chunks(threshold),
                        f"a {id_type}, b {id_type}").where("a != b").distinct().checkpoint()
 
 

@@ -29,6 +29,7 @@ GRAM_BUCKETS = 256
 FEATURES = 256 + GRAM_BUCKETS
 TRAINING_DOCUMENTS = 4000
 THRESHOLD = 0.3
+LEAST_STEPS = 300
 
 
 def passage_counts(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -104,8 +105,9 @@ class PassageModel:
         draw, step = np.random.RandomState(seed), 0
         first = {k: np.zeros_like(v) for k, v in self.p.items()}
         second = {k: np.zeros_like(v) for k, v in self.p.items()}
-        for _ in range(epochs):
-            for chosen in np.array_split(draw.permutation(len(label)), max(len(label) // batch, 1)):
+        parts = max(len(label) // batch, 1)
+        for _ in range(max(epochs, LEAST_STEPS // parts)):
+            for chosen in np.array_split(draw.permutation(len(label)), parts):
                 rows = np.concatenate([np.arange(bounds[i], bounds[i + 1]) for i in chosen])
                 own = np.concatenate([[0], np.cumsum(np.diff(bounds)[chosen])])
                 step += 1

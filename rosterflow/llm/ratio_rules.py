@@ -21,6 +21,7 @@ from rosterflow.llm.samples import read_table
 
 BUCKETS = 1 << 14
 TRUSTED_DOCUMENTS = 20_000
+PRIOR_NGRAMS = 200_000
 THRESHOLD = -0.07
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
@@ -49,9 +50,9 @@ def ngram_buckets(words: Column) -> Column:
 def ratio_weights(documents: DataFrame, trusted: DataFrame) -> list[int]:
     """Log ratio of each bucket in thousandths, trusted text against all ``documents``.
 
-    ``trusted`` lists ids (``doc_id``) whose number the caller bounds.  Buckets
-    rare in the trusted text are drawn towards the corpus, so that they say
-    little.  Without trusted text all weights are 0.
+    ``trusted`` lists ids (``doc_id``) whose number the caller bounds.  Their
+    text is topped up by ``PRIOR_NGRAMS`` drawn like the corpus, so that a small
+    trusted text says little about what it lacks.  Without any, all weights are 0.
     """
     marked = documents.select("doc_id", "text").join(
         F.broadcast(trusted.select("doc_id").distinct().withColumn("trusted", F.lit(1))), "doc_id", "left")
@@ -62,7 +63,7 @@ def ratio_weights(documents: DataFrame, trusted: DataFrame) -> list[int]:
     weights = [0] * BUCKETS
     for r in counts if chosen else ():
         share = (r["n"] + 1) / (everything + BUCKETS)
-        weights[r["bucket"]] = round(_SCALE * log((r["t"] + BUCKETS * share) / (chosen + BUCKETS) / share))
+        weights[r["bucket"]] = round(_SCALE * log((r["t"] + PRIOR_NGRAMS * share) / (chosen + PRIOR_NGRAMS) / share))
     return weights
 
 

@@ -31,6 +31,7 @@ FEATURES = 8
 TRAINING_DOCUMENTS = 4000
 MIN_ASSOCIATION = 20.0
 MIN_RATIO = 20
+LEAST_STEPS = 300
 _NEIGHBOUR = {-1: np.uint64(0x51ED270B), 1: np.uint64(0x2545F491)}
 
 
@@ -70,8 +71,9 @@ class TokenField:
     def potentials(self, features: np.ndarray) -> np.ndarray:
         return self.unary[features].sum(axis=1) + self.bias
 
-    def marginals(self, potential: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Toxic-state marginals of (chain, place), and expected moves summed over all chains.
+    def marginals(self, potential: np.ndarray, held: np.ndarray, moves: bool = False
+                  ) -> tuple[np.ndarray, np.ndarray | None]:
+        """Toxic-state marginals of (chain, place); on request also expected moves, summed over all chains.
 
         ``held`` marks the places that have a word; each chain fills its first ones.
         """
@@ -87,6 +89,8 @@ class TokenField:
             back[:, t] = np.where(held[:, t + 1, None], now / now.sum(axis=1, keepdims=True), 1.0)
         both = ahead * back
         toxic = both[..., 1] / both.sum(axis=2)
+        if not moves:
+            return toxic, None
         pair = ahead[:, :-1, :, None] * move * (state * back)[:, 1:, None, :]
         pair /= pair.sum(axis=(2, 3), keepdims=True)
         return toxic, (pair * held[:, 1:, None, None]).sum(axis=(0, 1))
@@ -197,16 +201,15 @@ def _fit_chains(field: TokenField, features: np.ndarray, bounds: np.ndarray, tar
     used = np.flatnonzero((np.bincount(chain, target, chains) > 0) | (draw.random_sample(chains) < 1 / 8))
     first = np.searchsorted(chain, np.arange(chains + 1))
     slow, slow_step, slow_bias = np.full(BUCKETS, 1e-2), np.full((2, 2), 1e-2), 1e-2
-    for _ in range(epochs):
-        for chosen in np.array_split(draw.permutation(used), max(len(used) // batch, 1)):
-            if not len(chosen):
-                continue
+    parts = max(len(used) // batch, 1)
+    for _ in range(max(epochs, LEAST_STEPS // parts) if len(used) else 0):
+        for chosen in np.array_split(draw.permutation(used), parts):
             rows = np.concatenate([np.arange(first[i], first[i + 1]) for i in chosen])
             line, at = np.repeat(np.arange(len(chosen)), np.diff(first)[chosen]), place[rows]
             potential, gold = np.zeros((len(chosen), CHAIN)), np.zeros((len(chosen), CHAIN), int)
             held = np.zeros((len(chosen), CHAIN), bool)
             potential[line, at], gold[line, at], held[line, at] = field.potentials(features[rows]), target[rows], True
-            toxic, moves = field.marginals(potential, held)
+            toxic, moves = field.marginals(potential, held, moves=True)
             error = toxic[line, at] - target[rows]
             slope = np.bincount(features[rows].ravel(), np.repeat(error, features.shape[1]), BUCKETS) / len(chosen)
             slope += 1e-6 * field.unary
