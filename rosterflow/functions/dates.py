@@ -38,8 +38,11 @@ def backdated_stamp(run_ts: Column, years: int = 100) -> Column:
     """``run_ts`` minus ``years`` calendar years as yyyyMMddHHmm.
 
     A 29 February with no counterpart becomes 28 February; the time is kept.
+    Date and time are taken as text, so no time zone can shift them.
     """
-    return F.date_format(run_ts - F.make_ym_interval(F.lit(years), F.lit(0)), STAMP_FORMAT)
+    day = (run_ts.cast("date") - F.make_ym_interval(F.lit(years), F.lit(0))).cast("date")
+    clock = F.replace(F.substring(run_ts.cast("string"), 12, 5), F.lit(":"), F.lit(""))
+    return F.concat(F.replace(day.cast("string"), F.lit("-"), F.lit("")), clock)
 
 
 def file_stamp(file_name: Column, field: int = 4) -> Column:

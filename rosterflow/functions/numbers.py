@@ -16,18 +16,22 @@ def _fail(message: str, value: Column) -> Column:
     return F.raise_error(F.concat(F.lit(message), F.coalesce(value, F.lit("NULL"))))
 
 
+def _is_decimal(col: Column) -> Column:
+    return F.trim(col).rlike(r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$")
+
+
 def rounded_years_value(col: Column) -> Column:
-    """Decimal text rounded half away from zero to a whole number; NULL if not a
-    number with at most three integer digits."""
-    return F.trim(col).try_cast("decimal(3,0)")
+    """Decimal text rounded half away from zero to a whole number; NULL if it is
+    no plain decimal number or has more digits than a decimal can hold."""
+    return F.round(F.when(_is_decimal(col), F.trim(col).try_cast("decimal(38,10)")), 0)
 
 
 def rounded_years_problem(col: Column) -> Column:
     """'not_a_number', 'out_of_range' or NULL for a non-NULL rounded-years text."""
     value = rounded_years_value(col)
     return (F.when(col.isNull(), F.lit(None).cast("string"))
-            .when(value.isNull(), F.lit("not_a_number"))
-            .when((value < 0) | (value > MAX_YEARS), F.lit("out_of_range")))
+            .when(~_is_decimal(col), F.lit("not_a_number"))
+            .when(value.isNull() | (value < 0) | (value > MAX_YEARS), F.lit("out_of_range")))
 
 
 def round_years(col: Column, on_error: str = "fail") -> Column:

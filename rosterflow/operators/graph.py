@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from rosterflow.session import shared_dir
 
 
-def connected_components(nodes: DataFrame, members: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, members: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes`` has a column ``node``; ``members`` has ``node`` and ``key``.
@@ -29,7 +29,7 @@ def connected_components(nodes: DataFrame, members: DataFrame, max_rounds: int =
     edges = (members.join(nodes.select("node").distinct(), "node", "left_semi")
              .select("node", "key").distinct().checkpoint(eager=True))
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:  # labels only fall, so they settle
         key_label = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
         offered = (edges.join(key_label, "key").groupBy("node")
                    .agg(F.min("key_label").alias("offered")))
@@ -46,4 +46,3 @@ def connected_components(nodes: DataFrame, members: DataFrame, max_rounds: int =
         labels = updated.select("node", F.col("new_label").alias("label"))
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")

@@ -48,11 +48,18 @@ def ordered_label_list(df: DataFrame, key: str, code: Column,
 
 def first_seen(df: DataFrame, keys: str | Sequence[str], order: Sequence[str],
                count_name: str | None = None, prefix: str = "first_") -> DataFrame:
-    """Distinct keys with the position of their first row and, optionally, their row count."""
+    """Distinct keys with the position of their first row and, optionally, their row count.
+
+    The rows are first reduced per key and leading order columns, to a smallest
+    last column and a count.  That step can hash; only its few results are
+    compared as whole positions, which needs sorting.
+    """
     keys = [keys] if isinstance(keys, str) else list(keys)
+    *leading, last = order
+    per_place = df.groupBy(*keys, *leading).agg(F.min(last).alias(last), F.count(F.lit(1)).alias("_rows"))
     first = F.min(F.struct(*[F.col(c) for c in order])).alias("_first")
-    aggs = [first] + ([F.count(F.lit(1)).alias(count_name)] if count_name else [])
-    out = df.groupBy(*keys).agg(*aggs)
+    aggs = [first] + ([F.sum("_rows").alias(count_name)] if count_name else [])
+    out = per_place.groupBy(*keys).agg(*aggs)
     return out.select(*keys, *[F.col(f"_first.{c}").alias(f"{prefix}{c}") for c in order],
                       *([count_name] if count_name else []))
 

@@ -31,6 +31,17 @@ SKETCH_RSD = 0.01
 QUANTILE_ACCURACY = 10000
 
 
+def _ingest_rows(assoc: DataFrame) -> DataFrame:
+    """Typed columns of well-formed records, raw text of the others, and which they are."""
+    parsed = typed_records(assoc)
+    ok = F.col("_ok")
+    return parsed.select(
+        *[F.when(ok, F.col(c)).alias(c) if c not in ("file_name", "rec_no") else F.col(c)
+          for c in INGEST_COLUMNS],
+        F.when(~ok, F.col("record_xml")).alias("raw_text"),
+        ok.alias("well_formed"))
+
+
 def ingest_associations(assoc: DataFrame, out_dir: str) -> tuple[str, str]:
     """Parse records once; write the typed table and the quarantine of malformed ones.
 
@@ -38,14 +49,7 @@ def ingest_associations(assoc: DataFrame, out_dir: str) -> tuple[str, str]:
     ``well_formed=true`` (typed columns) or ``well_formed=false`` (file name,
     record number and the raw text).  Returns the paths of both folders.
     """
-    parsed = typed_records(assoc)
-    ok = F.col("_ok")
-    rows = parsed.select(
-        *[F.when(ok, F.col(c)).alias(c) if c not in ("file_name", "rec_no") else F.col(c)
-          for c in INGEST_COLUMNS],
-        F.when(~ok, F.col("record_xml")).alias("raw_text"),
-        ok.alias("well_formed"))
-    rows.write.partitionBy("well_formed").parquet(out_dir)
+    _ingest_rows(assoc).write.partitionBy("well_formed").parquet(out_dir)
     return f"{out_dir}/well_formed=true", f"{out_dir}/well_formed=false"
 
 
@@ -56,17 +60,21 @@ def association_ingest(spark: SparkSession, table_dir: str) -> DataFrame:
     file name, record number and raw text; the parsed table is returned.
     """
     out = run_dir(spark, "association_ingest")
-    ingest_associations(Tables(spark, table_dir).assoc_xml, out)
-    return spark.read.parquet(out).where(F.col("well_formed").cast("boolean")).select(*INGEST_COLUMNS)
+    assoc = Tables(spark, table_dir).assoc_xml
+    ingest_associations(assoc, out)
+    # an empty table leaves no files to take a schema from
+    saved = spark.read.schema(_ingest_rows(assoc).schema).parquet(out)
+    return saved.where("well_formed").select(*INGEST_COLUMNS)
 
 
 def association_record_dedup(spark: SparkSession, table_dir: str) -> DataFrame:
     """One row per record position, with its redeliveries and replayed copies.
 
     Copies are first collapsed per (position, delivery time), then per
-    position, so no distinct-count has to replicate the record text.
+    position, so no distinct-count has to replicate the record text.  Both steps
+    share one shuffle of the text, by position.
     """
-    assoc = Tables(spark, table_dir).assoc_xml
+    assoc = Tables(spark, table_dir).assoc_xml.repartition("file_name", "rec_no")
     per_delivery = assoc.groupBy("file_name", "rec_no", "received_at").agg(
         F.min("record_xml").alias("record_xml"), F.count(F.lit(1)).alias("_copies"))
     return per_delivery.groupBy("file_name", "rec_no").agg(

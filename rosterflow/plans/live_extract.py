@@ -27,7 +27,7 @@ from rosterflow.plans.sqltext import case_sql, values_sql
 from rosterflow.schemas import EXTRACT_COLUMNS
 from rosterflow.session import run_dir
 from rosterflow.sources.tables import Tables
-from rosterflow.sources.tsv import read_tsv, write_tsv
+from rosterflow.sources.tsv import read_tsv, save_extract, write_tsv
 
 STATE_PAGE = 32001  # custom-field page that holds the state reporting fields
 STAFF_TYPE_CODE = "1"  # school district or charter school employee
@@ -127,9 +127,7 @@ def live_staff_extract(spark: SparkSession, table_dir: str, output: str | None =
 
     An invalid years value fails the write job, so nothing is committed.
     """
-    extract = live_extract_from(Tables(spark, table_dir))
-    write_tsv(extract, output or run_dir(spark, "live_staff_extract"))
-    return extract
+    return save_extract(live_extract_from(Tables(spark, table_dir)), output or run_dir(spark, "live_staff_extract"))
 
 
 def extract_tsv_round_trip(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -193,8 +193,8 @@ SELECT * FROM j WHERE in_live <> in_staged OR len(differing) > 0
 STAFF_FIELD_VALIDATION_SQL = f"""
 SELECT * FROM (
   SELECT 'empuser.tcode3' AS source, CAST(empl_no AS VARCHAR) AS row_key, tcode3 AS value,
-         CASE WHEN TRY_CAST(trim(tcode3) AS DECIMAL(3, 0)) IS NULL THEN 'not_a_number'
-              WHEN TRY_CAST(trim(tcode3) AS DECIMAL(3, 0)) NOT BETWEEN 0 AND 255 THEN 'out_of_range' END AS problem
+         CASE WHEN NOT regexp_matches(trim(tcode3), '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$') THEN 'not_a_number'
+              WHEN round(CAST(trim(tcode3) AS DECIMAL(38, 10))) NOT BETWEEN 0 AND 255 THEN 'out_of_range' END AS problem
   FROM empuser WHERE page_no = {STATE_PAGE} AND tcode3 IS NOT NULL
   UNION ALL
   SELECT 'pem_040.t_years', CAST(empl_no AS VARCHAR), t_years,

@@ -57,44 +57,38 @@ _OPTIONS = {
 }
 
 
-def _root_is_association(text: Column) -> Column:
-    return text.rlike(r"^\s*<" + ROW_TAG + r"[\s/>]")
+def _is_one_association(text: Column) -> Column:
+    """The text begins with an association element, and only comments follow its end."""
+    begins = text.rlike(r"^\s*<" + ROW_TAG + r"[\s/>]")
+    after = F.get(F.split(text, rf"</{ROW_TAG}\s*>", 2), F.lit(1))
+    return begins & F.coalesce(after.rlike(r"(?s)^\s*(?:<!--.*?-->\s*)*$"), text.rlike(r"/>\s*$"))
 
 
-SPREAD_RATIO = 4  # spread only when the scan would keep at most 1/SPREAD_RATIO of the cores busy
+#: Spark setting with the number of partitions to parse association records in.
+PARSE_PARTITIONS = "spark.rosterflow.parsePartitions"
 
 
 def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spread rows over the cores when the scan yields far fewer partitions than cores.
+    """Spread rows over as many partitions as ``PARSE_PARTITIONS`` says; unset, leave them.
 
-    XML parsing is CPU-bound and per row; a table stored as one or a few large
-    row groups would otherwise be parsed by a few tasks.  The spread is a hash
-    shuffle of the raw text, so it is used only when it multiplies the
-    parallelism several times over; a large table that already scans as many
-    partitions is parsed where it is read, with no shuffle.
+    XML parsing is CPU-bound and per row.  A table stored as one or a few large
+    row groups is parsed by a few tasks unless its text is shuffled first.
     """
-    if df.isStreaming:
-        return df
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * SPREAD_RATIO <= cores:
-        # hash on the record's position: no pre-sort of the text is needed,
-        # unlike a round-robin repartition
-        return df.repartition(cores, "file_name", "rec_no")
-    return df
+    partitions = None if df.isStreaming else df.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    # hash on the record's position: unlike a round-robin repartition, it needs no sort of the text
+    return df.repartition(int(partitions), "file_name", "rec_no") if partitions else df
 
 
 def parse_records(assoc: DataFrame, schema: T.StructType = RECORD_SCHEMA,
                   text_col: str = "record_xml") -> DataFrame:
     """Add ``_rec`` (the parsed record, all fields NULL when malformed) and ``_ok``.
 
-    Only text whose root element is the association element reaches the
-    parser.  The parse is placed in a generator (``inline`` of a one-element
+    Only text that is one association element reaches the parser.  The parse is placed in a generator (``inline`` of a one-element
     array) so that it runs exactly once per row: otherwise the optimizer would
     inline the parse into every field, filter and flag that uses it.
     """
     text = F.col(text_col)
-    parsed = F.from_xml(F.when(_root_is_association(text), text), schema, _OPTIONS)
+    parsed = F.from_xml(F.when(_is_one_association(text), text), schema, _OPTIONS)
     once = spread_for_parsing(assoc).select(
         "*", F.inline(F.array(F.struct(parsed.alias("_rec")))))
     ok = F.col("_rec").isNotNull() & F.col(f"_rec.{CORRUPT}").isNull()

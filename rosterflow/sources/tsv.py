@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterflow.session import run_dir
+
 _COMMON = {
     "sep": "\t",
     "header": "true",
@@ -28,6 +30,19 @@ class ExtractFileError(ValueError):
     """The extract file lacks a column or holds no data rows."""
 
 
+def save_extract(extract: DataFrame, path: str) -> DataFrame:
+    """Compute an extract once; save it as text under ``path`` and return it with its types.
+
+    The typed copy keeps NULL apart from '', which the text cannot.
+    """
+    spark = extract.sparkSession
+    typed = run_dir(spark, "extract")
+    extract.write.parquet(typed)
+    saved = spark.read.schema(extract.schema).parquet(typed)
+    write_tsv(saved, path)
+    return saved
+
+
 def write_tsv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
     """Write ``df`` as tab-delimited text with one header line per file.
 

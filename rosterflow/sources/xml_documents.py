@@ -43,7 +43,7 @@ FOOTER = f"</{ROOT}>"
 def run_timestamp(run_ts: datetime.datetime | None = None) -> Column:
     """The run time as a local timestamp literal (default: now on the driver)."""
     ts = run_ts or datetime.datetime.now()
-    return F.lit(ts.replace(tzinfo=None)).cast("timestamp_ntz")
+    return F.lit(ts.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def stamp_col(run_ts: datetime.datetime | None = None) -> Column:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions import codes
 from rosterflow.functions.dates import backdated_stamp, compact_date, file_stamp
-from rosterflow.functions.numbers import integer_years, round_years
+from rosterflow.functions.numbers import integer_years, round_years, rounded_years_problem
+from rosterflow.sources.xml_documents import stamp_col
 from rosterflow.functions.text import right_trim, split_list, strip_hyphens
 
 
@@ -89,6 +90,25 @@ def test_backdated_stamp(spark, ts, stamp):
     assert one(spark, backdated_stamp, ts, "v timestamp_ntz") == stamp
 
 
+def test_stamp_keeps_the_time_in_every_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+        # 02:30 did not exist there on 24 April 1927
+        for ts, stamp in ((dt.datetime(2027, 4, 24, 2, 30), "192704240230"), (dt.datetime(2020, 3, 6, 2, 30), "192003060230")):
+            assert spark.range(1).select(stamp_col(ts)).first()[0] == stamp
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+@pytest.mark.parametrize("value,problem", [
+    ("7", None), ("12.5", None), ("255.4", None), (".5", None), (None, None), ("999.5", "out_of_range"),
+    ("1200", "out_of_range"), ("-1", "out_of_range"), ("9" * 60, "out_of_range"), ("1e2", "not_a_number"),
+    ("TBD", "not_a_number"), ("", "not_a_number")])
+def test_years_problems(spark, value, problem):
+    assert one(spark, rounded_years_problem, value) == problem
+
+
 def test_file_stamp(spark):
     name = "101912_104_2020TSDS_202002120058_0000001_InterchangeStaffAssociationExtension.xml"
     assert one(spark, file_stamp, name) == dt.datetime(2020, 2, 12, 0, 58)
