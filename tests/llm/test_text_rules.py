@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 import random
 import re
@@ -123,7 +122,6 @@ def test_checked_credentials_and_redaction(spark):
     documents = spark.createDataFrame([(1, f"see {good}!", 7), (2, None, 7), (3, "plain", 7)], "doc_id long, text string, kind int")
     assert sorted(map(tuple, secret_scan.redact_secrets(documents).collect())) == [
         (1, "see [SECRET]!", 7), (2, None, 7), (3, "plain", 7)]
-    assert hashlib.sha256(b"").hexdigest()  # digest of a text without secrets
     assert secret_scan.redact_secrets(no_documents(spark)).count() == 0
 
 
