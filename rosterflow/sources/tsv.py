@@ -61,7 +61,7 @@ def write_tsv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
 
 def read_tsv(spark: SparkSession, path: str | Sequence[str], columns: Sequence[str],
              with_position: bool = False, encoding: str = "UTF-8") -> DataFrame:
-    """Read tab-delimited text by header names, every value as text, '' for empty.
+    """Read tab-delimited text by header names in any case, every value as text, '' for empty.
 
     With ``with_position`` a column ``_pos`` orders the lines as they appear in
     the files (file path, split start, line within the split).
@@ -74,10 +74,11 @@ def read_tsv(spark: SparkSession, path: str | Sequence[str], columns: Sequence[s
            .option("inferSchema", "false")
            .option("mode", "FAILFAST")
            .csv(paths))
-    missing = [c for c in columns if c not in raw.columns]
+    names = {name.lower(): name for name in raw.columns}
+    missing = [c for c in columns if c.lower() not in names]
     if missing:
         raise ExtractFileError(f"extract file lacks columns: {', '.join(missing)}")
-    selected = [F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in columns]
+    selected = [F.coalesce(F.col(f"`{names[c.lower()]}`"), F.lit("")).alias(c) for c in columns]
     if with_position:
         selected.append(F.struct(F.col("_metadata.file_path").alias("path"),
                                  F.col("_metadata.file_block_start").alias("block"),
