@@ -1,7 +1,7 @@
 """Command line: build the extracts and the Staff interchange.
 
-    python -m rosterflow.cli live-extract  --tables DIR --out DIR
-    python -m rosterflow.cli staged-extract --tables DIR --out DIR [--intended-suffix]
+    python -m rosterflow.cli live-extract  (--tables DIR | --database NAME) --out DIR
+    python -m rosterflow.cli staged-extract (--tables DIR | --database NAME) --out DIR [--intended-suffix]
     python -m rosterflow.cli interchange --associations FILE... --extract PATH --out DIR
                                          [--run-time 2020-03-06T14:05] [--encoding UTF-16]
                                          [--skip-malformed]
@@ -17,8 +17,9 @@ import datetime
 from rosterflow.plans.interchange import interchange_from_files
 from rosterflow.plans.live_extract import live_extract_from
 from rosterflow.plans.staged_extract import staged_extract_from
+from rosterflow.schemas import EXTRACT_COLUMNS
 from rosterflow.session import build_session
-from rosterflow.sources.tables import Tables
+from rosterflow.sources.tables import CatalogTables, Tables
 from rosterflow.sources.tsv import write_tsv
 
 
@@ -29,7 +30,9 @@ def main(argv: list[str] | None = None) -> int:
     sub = parser.add_subparsers(dest="command", required=True)
     for name in ("live-extract", "staged-extract"):
         cmd = sub.add_parser(name)
-        cmd.add_argument("--tables", required=True, help="folder of <table>.parquet files")
+        source = cmd.add_mutually_exclusive_group(required=True)
+        source.add_argument("--tables", help="folder of <table>.parquet files")
+        source.add_argument("--database", help="catalog database that holds the tables")
         cmd.add_argument("--out", required=True, help="output folder for the tab-delimited extract")
         cmd.add_argument("--single-file", action="store_true")
         if name == "staged-extract":
@@ -42,7 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     inter.add_argument("--run-time", default=None, help="local run time, ISO format (default: now)")
     inter.add_argument("--encoding", default="UTF-8")
     inter.add_argument("--skip-malformed", action="store_true",
-                       help="leave out association records that do not parse instead of failing")
+                       help="save association records that do not parse beside --out instead of failing")
     args = parser.parse_args(argv)
 
     spark = build_session(master=args.master)
@@ -52,13 +55,13 @@ def main(argv: list[str] | None = None) -> int:
                                          args.encoding, skip_malformed=args.skip_malformed)
         print(f"{records.count()} Staff records written to {args.out}")
         return 0
-    tables = Tables(spark, args.tables)
+    tables = CatalogTables(spark, args.database) if args.database else Tables(spark, args.tables)
     if args.command == "live-extract":
         extract = live_extract_from(tables)
     else:
         extract = staged_extract_from(tables, suffix_key="gen_code" if args.intended_suffix else "name_suffix")
-    write_tsv(extract.orderBy("Employee") if args.single_file else extract, args.out,
-              single_file=args.single_file)
+    write_tsv(extract, args.out, single_file=args.single_file,
+              order=EXTRACT_COLUMNS if args.single_file else ())
     return 0
 
 

@@ -36,6 +36,11 @@ def code_key(col: Column) -> Column:
     return F.upper(F.rtrim(col))
 
 
+def compared_id(col: Column) -> Column:
+    """An id as people compare it: upper case, without white space around it; NULL becomes ''."""
+    return F.regexp_replace(F.upper(null_to_empty(col)), r"^\s+|\s+$", "")
+
+
 def split_list(col: Column, sep: str = ",") -> Column:
     """Split on every separator without trimming; '' gives one empty item."""
     return F.split(col, sep, -1)

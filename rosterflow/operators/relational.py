@@ -80,6 +80,21 @@ def last_wins(df: DataFrame, keys: dict[str, Column], order: Sequence[str],
     return out.select(*keys.keys(), *[F.col(f"_row.{c}").alias(c) for c in cols], *extras)
 
 
+# Tasks over which ``spread_lookup`` divides the rows of any one key.
+LOOKUP_SPREAD = 16
+
+
+def spread_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+    """Left join of ``rows`` to a lookup with one row per ``key``, safe for keys that many rows share.
+
+    The rows of a key are divided by a hash of ``spread_by``, and the lookup,
+    which is the narrow side, is repeated once for each division.
+    """
+    division = F.pmod(F.xxhash64(*spread_by), F.lit(LOOKUP_SPREAD)).cast("int")
+    repeated = lookup.withColumn("_division", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SPREAD - 1))))
+    return rows.withColumn("_division", division).join(repeated, [key, "_division"], "left").drop("_division")
+
+
 def scalar_min_text(df: DataFrame, col: str, default: str = "") -> Column:
     """The smallest non-NULL value of ``col`` as a scalar subquery, ``default`` if none.
 

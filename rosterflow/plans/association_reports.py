@@ -9,10 +9,11 @@ in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterflow.functions.dates import file_stamp
+from rosterflow.operators.relational import spread_lookup
 from rosterflow.plans.interchange import TEACHER_ID_SQL, lookup_key
 from rosterflow.plans.live_extract import LIVE_STAFF_EXTRACT_SQL, live_extract_from
 from rosterflow.session import run_dir
@@ -24,6 +25,9 @@ INGEST_COLUMNS = ("file_name", "rec_no", "received_at", "teacher_id", "campus_id
                   "course_code", "school_year", "classroom_position", "begin_date", "end_date",
                   "instructional_share", "file_stamp")
 
+# What makes an assignment; records equal in these say the same thing again.
+ASSIGNMENT_COLUMNS = ("teacher_id", "campus_id", "section_code", "begin_date", "end_date", "instructional_share")
+
 # Relative standard deviation of the distinct-count sketches: the estimates stay
 # well inside 5% of the exact count.
 SKETCH_RSD = 0.01
@@ -143,21 +147,55 @@ def approx_records_per_teacher_quantiles(spark: SparkSession, table_dir: str) ->
         F.col("_q")[2].cast("bigint").alias("p99"))
 
 
+def overlapping_shares(assignments: DataFrame) -> DataFrame:
+    """Periods in which a teacher's assignments add up to more than the whole time.
+
+    Distinct assignments are reduced to one change of number and share per
+    teacher and day, so a teacher named by very many records has at most one
+    row per calendar day when the running totals are taken.
+    """
+    ever_active = F.col("end_date").isNull() | (F.col("end_date") >= F.col("begin_date"))
+    distinct = (assignments.select(*ASSIGNMENT_COLUMNS)
+                .where(F.col("teacher_id").isNotNull() & F.col("begin_date").isNotNull()
+                       & F.col("instructional_share").isNotNull() & ever_active)
+                .distinct())
+    share = F.col("instructional_share")
+    begins = F.struct(F.col("begin_date").alias("day"), F.lit(1).alias("number"), share.alias("share"))
+    ends = F.struct(F.date_add("end_date", 1).alias("day"), F.lit(-1).alias("number"),
+                    (-share).cast("decimal(5,2)").alias("share"))
+    changes = (distinct.select("teacher_id", F.inline(F.array(begins, ends))).where(F.col("day").isNotNull())
+               .groupBy("teacher_id", "day").agg(F.sum("number").alias("number"), F.sum("share").alias("share")))
+    by_day = Window.partitionBy("teacher_id").orderBy("day")
+    running = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (changes.select(
+        "teacher_id", F.col("day").alias("from_date"), F.date_sub(F.lead("day").over(by_day), 1).alias("to_date"),
+        F.sum("number").over(running).alias("assignments"),
+        F.sum("share").over(running).cast("decimal(15,2)").alias("total_share"))
+        .where(F.col("total_share") > 1))
+
+
+def teacher_assignment_overlap(spark: SparkSession, table_dir: str) -> DataFrame:
+    """When each teacher is assigned more than 100% of their time, from the association records."""
+    return overlapping_shares(typed_records(Tables(spark, table_dir).assoc_xml).where("_ok"))
+
+
 def association_record_issues(spark: SparkSession, table_dir: str) -> DataFrame:
     """Association rows whose teacher id is missing, empty, padded or unknown.
 
     Records are parsed once and joined to the distinct upper-cased ids of the
     live extract (one row per id, so the join cannot fan out); a teacher id
-    with no partner there is unknown.
+    with no partner there is unknown.  The records of one id, such as a
+    placeholder teacher, are spread over several tasks.
     """
     t = Tables(spark, table_dir)
     rows = with_teachers(t.assoc_xml.select("file_name", "rec_no", "received_at", "record_xml"))
-    known = live_extract_from(t).select(lookup_key(F.col("UniqueStateId")).alias("_key")).distinct()
-    flagged = rows.join(known, F.upper(rows.teacher_id) == known._key, "left")
+    known = (live_extract_from(t).select(lookup_key(F.col("UniqueStateId")).alias("_key")).distinct()
+             .withColumn("_known", F.lit(True)))
+    flagged = spread_lookup(rows.withColumn("_key", F.upper("teacher_id")), known, "_key", ["file_name", "rec_no"])
     issue = (F.when(F.col("teacher_id").isNull(), "no_teacher_reference")
              .when(F.col("teacher_id") == "", "empty_teacher_id")
              .when(F.col("teacher_id").rlike(r"^\s|\s$"), "untrimmed_teacher_id")
-             .when(F.col("_key").isNull(), "unknown_teacher"))
+             .when(F.col("_known").isNull(), "unknown_teacher"))
     return (flagged.select("file_name", "rec_no", "received_at", issue.alias("issue"))
             .where(F.col("issue").isNotNull()))
 
@@ -187,6 +225,19 @@ SELECT file_name, rec_no, received_at, {TEACHER_ID_SQL} AS teacher_id,
 FROM assoc_xml
 """
 
+TEACHER_ASSIGNMENT_OVERLAP_SQL = f"""
+WITH a AS (SELECT DISTINCT {", ".join(ASSIGNMENT_COLUMNS)} FROM ({ASSOCIATION_INGEST_SQL})
+           WHERE teacher_id IS NOT NULL AND begin_date IS NOT NULL AND instructional_share IS NOT NULL
+             AND (end_date IS NULL OR end_date >= begin_date)),
+days AS (SELECT teacher_id, begin_date AS day FROM a
+         UNION SELECT teacher_id, end_date + 1 FROM a WHERE end_date IS NOT NULL),
+runs AS (SELECT teacher_id, day, lead(day) OVER (PARTITION BY teacher_id ORDER BY day) - 1 AS last FROM days)
+SELECT r.teacher_id, r.day, r.last, count(*), CAST(sum(instructional_share) AS DECIMAL(15, 2)) AS total
+FROM runs r JOIN a ON a.teacher_id = r.teacher_id AND a.begin_date <= r.day
+                  AND (a.end_date IS NULL OR a.end_date >= r.day)
+GROUP BY r.teacher_id, r.day, r.last HAVING total > 1
+"""
+
 ASSOCIATION_RECORD_DEDUP_SQL = """
 SELECT file_name, rec_no, min(record_xml) AS record_xml, min(received_at) AS first_received_at,
        max(received_at) AS last_received_at, count(DISTINCT received_at) AS deliveries, count(*) AS copies

@@ -17,6 +17,7 @@ Plan, each step a keyed aggregate that combines partially before its shuffle:
 from __future__ import annotations
 
 import datetime
+import logging
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,12 +30,14 @@ from rosterflow.plans.live_extract import LIVE_STAFF_EXTRACT_SQL, live_extract_f
 from rosterflow.plans.staged_extract import STAGED_STAFF_EXTRACT_SQL, staged_extract_from
 from rosterflow.schemas import EXTRACT_COLUMNS, STAFF_RECORD_COLUMNS
 from rosterflow.session import run_dir
-from rosterflow.sources.associations import (file_district, file_teacher_ids, read_association_files,
-                                             teacher_ids)
-from rosterflow.sources.tables import Tables
+from rosterflow.sources.associations import (CORRUPT, file_district, file_teacher_ids, read_association_files,
+                                             teacher_ids, unfinished_files)
+from rosterflow.sources.tables import CatalogTables, Tables
 from rosterflow.sources.tsv import read_tsv, write_tsv
 from rosterflow.sources.xml_documents import document_name, stamp_col, write_documents
 
+LOG = logging.getLogger(__name__)
+
 RECORD_LEAVES = STAFF_RECORD_COLUMNS[1:]
 
 
@@ -142,7 +145,7 @@ def write_interchange(records: DataFrame, out_dir: str, run_ts: datetime.datetim
         rendered = spark.range(1).select(
             document_name(F.lit(""), run_ts).alias("file_name"),
             F.lit(None).cast("long").alias("seq"), F.lit(None).cast("string").alias("staff_xml"),
-            *([F.lit("0").alias("_folder")] if folder is not None else []))
+            *([F.lit("shard-0").alias("_folder")] if folder is not None else []))
     return write_documents(rendered, out_dir, "_folder" if folder is not None else None)
 
 
@@ -202,7 +205,7 @@ def staff_interchange_from_extract_file(spark: SparkSession, table_dir: str,
     """
     t = Tables(spark, table_dir)
     base = run_dir(spark, "staff_interchange_from_extract_file")
-    write_tsv(live_extract_from(t).orderBy(*EXTRACT_COLUMNS), f"{base}/extract", single_file=True)
+    write_tsv(live_extract_from(t), f"{base}/extract", single_file=True, order=EXTRACT_COLUMNS)
     text = read_tsv(spark, f"{base}/extract", EXTRACT_COLUMNS, with_position=True)
     return _build_and_write(spark, t.assoc_xml, text, "staff_interchange_from_extract_file",
                             run_ts, order=("_pos",), out_dir=f"{base}/interchange")
@@ -268,9 +271,13 @@ def interchange_from_files(spark: SparkSession, association_paths, extract_paths
     Reads the teacher-section associations from interchange XML files, the
     staff extract from tab-delimited text by header name (the last line for an
     id wins), and writes the Staff interchange document(s) to ``out_dir``.
-    Fails before writing when either input has no records, or when a record
-    does not parse (unless ``skip_malformed``).
+    Fails before writing when either input has no records, when a file is cut
+    off, or when a record does not parse.  With ``skip_malformed`` records that do
+    not parse are saved in ``<out_dir>-skipped`` and counted in the log instead.
     """
+    unfinished = [row.file_name for row in unfinished_files(spark, association_paths).take(5)]
+    if unfinished:
+        raise MalformedInputError(f"association files end too early: {', '.join(unfinished)}")
     records = read_association_files(spark, association_paths, row_tag).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
@@ -280,6 +287,11 @@ def interchange_from_files(spark: SparkSession, association_paths, extract_paths
             raise EmptyInputError("association files hold no association records")
         if counts.bad and not skip_malformed:
             raise MalformedInputError(f"{counts.bad} association records do not parse")
+        if counts.bad:
+            skipped = out_dir.rstrip("/") + "-skipped"
+            (records.where(~F.col("_ok"))
+             .select("file_name", "rec_no", F.col(f"_rec.{CORRUPT}").alias("raw_text")).write.parquet(skipped))
+            LOG.warning("%d association records do not parse; saved in %s", counts.bad, skipped)
         text = read_tsv(spark, extract_paths, EXTRACT_COLUMNS, with_position=True, encoding=encoding)
         staff, total = counted_records_for_ids(file_teacher_ids(records), text, order=("_pos",))
         write_interchange(staff, out_dir, run_ts, empty=total == 0)
@@ -288,6 +300,19 @@ def interchange_from_files(spark: SparkSession, association_paths, extract_paths
     return staff
 
 
+def interchange_from_catalog(spark: SparkSession, database: str, association_paths, out_dir: str,
+                             run_ts: datetime.datetime | None = None) -> DataFrame:
+    """A district's whole submission: HR tables by catalog name and received association files.
+
+    The live extract is saved as one text file in ``<out_dir>/extract``, ordered by
+    Employee, and the Staff document is built from that file and the association
+    files alone, in ``<out_dir>/interchange``.
+    """
+    extract = live_extract_from(CatalogTables(spark, database))
+    write_tsv(extract, f"{out_dir}/extract", single_file=True, order=EXTRACT_COLUMNS)
+    return interchange_from_files(spark, association_paths, f"{out_dir}/extract", f"{out_dir}/interchange", run_ts)
+
+
 # ---------------------------------------------------------------------------
 # Roster and lookup reports
 # ---------------------------------------------------------------------------

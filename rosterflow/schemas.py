@@ -45,6 +45,8 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
         "indian string, asian string, black string, hawaiian string, white string"),
     "assoc_xml": _struct(
         "file_name string, rec_no bigint, record_xml string, received_at timestamp_ntz"),
+    "prior_staff_xml": _struct("file_name string, rec_no bigint, staff_xml string"),
+    "interchange_schema": _struct("schema_name string, xsd string"),
 }
 
 # The 15 columns of the staff extract, in file order.

@@ -4,8 +4,8 @@ Each received record is one ``TeacherSectionAssociation`` element stored as
 text beside its file name, position and arrival time.  Records are parsed with
 ``from_xml`` and an explicit schema - no inference, so ids keep their leading
 zeros - with surrounding spaces kept, because the teacher id is matched
-exactly as written.  Parsing is per row; a table that scans as fewer
-partitions than there are cores is spread first so every core parses.
+exactly as written.  Parsing is per row; ``PARSE_PARTITIONS`` can spread a
+table that is stored in few pieces.
 
 A record is well formed when the XML parser accepts it and its root element is
 ``TeacherSectionAssociation``; other records go to quarantine.
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,9 +83,10 @@ def parse_records(assoc: DataFrame, schema: T.StructType = RECORD_SCHEMA,
                   text_col: str = "record_xml") -> DataFrame:
     """Add ``_rec`` (the parsed record, all fields NULL when malformed) and ``_ok``.
 
-    Only text that is one association element reaches the parser.  The parse is placed in a generator (``inline`` of a one-element
-    array) so that it runs exactly once per row: otherwise the optimizer would
-    inline the parse into every field, filter and flag that uses it.
+    Only text that is one association element reaches the parser.  The parse is
+    placed in a generator (``inline`` of a one-element array) so that it runs
+    exactly once per row: otherwise the optimizer would inline the parse into
+    every field, filter and flag that uses it.
     """
     text = F.col(text_col)
     parsed = F.from_xml(F.when(_is_one_association(text), text), schema, _OPTIONS)
@@ -161,27 +162,42 @@ def read_association_files(spark: SparkSession, paths: str | Sequence[str],
     """Association records straight from interchange XML files.
 
     Returns the parsed rows in the shape of ``parse_records``: ``file_name``
-    (the file's base name), ``rec_no`` (1-based position of the record in its
-    file), ``received_at`` (the file's modification time), ``_rec`` and ``_ok``.
+    (the file's base name), ``rec_no`` (a number that grows from record to record
+    of a file), ``received_at`` (the file's modification time), ``_rec`` and ``_ok``.
     The row tag matches at any depth and under any root; a default namespace is
     fine, prefixed element names are not matched.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    raw = (spark.read.schema(RECORD_SCHEMA).options(**{**_OPTIONS, "rowTag": row_tag}).xml(paths)
+    # multiLine: each file is read by one task from start to end, so its lines are numbered in order
+    options = {**_OPTIONS, "rowTag": row_tag, "multiLine": "true"}
+    raw = (spark.read.schema(RECORD_SCHEMA).options(**options).xml(paths)
            .select(F.struct(*[F.col(f"`{f.name}`") for f in RECORD_SCHEMA.fields]).alias("_rec"),
                    F.col("_metadata.file_path").alias("_path"),
-                   F.col("_metadata.file_block_start").alias("_block"),
                    F.col("_metadata.file_modification_time").alias("_mtime"),
                    F.monotonically_increasing_id().alias("_line")))
-    in_file = Window.partitionBy("_path").orderBy("_block", "_line")
     return raw.select(
         F.element_at(F.split(F.col("_path"), "/"), -1).alias("file_name"),
-        F.row_number().over(in_file).cast("bigint").alias("rec_no"),
+        F.col("_line").alias("rec_no"),
         F.col("_mtime").cast("timestamp_ntz").alias("received_at"),
         "_rec",
         F.col(f"_rec.{CORRUPT}").isNull().alias("_ok"))
 
 
+def unfinished_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Names of XML files that end before all their elements are closed.
+
+    The record reader reports every other fault, but takes a file that was cut
+    off behind a complete record for a finished one.  The text is read tag by
+    tag, and start tags are set against end tags in one sum per file.
+    """
+    pieces = spark.read.option("lineSep", ">").text([paths] if isinstance(paths, str) else list(paths))
+    tag = F.regexp_extract("value", r"<([^<]*)$", 1)
+    step = (F.when(tag.startswith("/"), -1)
+            .when((tag == "") | tag.rlike(r"^[!?]|/$"), 0).otherwise(1))
+    per_file = pieces.groupBy(F.col("_metadata.file_path").alias("_path")).agg(F.sum(step).alias("_open"))
+    return per_file.where(F.col("_open") > 0).select(F.element_at(F.split("_path", "/"), -1).alias("file_name"))
+
+
 def file_teacher_ids(records: DataFrame) -> DataFrame:
     """(file_name, rec_no, received_at, teacher_id) from ``read_association_files`` rows."""
     return (records.select("file_name", "rec_no", "received_at", teacher_id_col().alias("teacher_id"))

@@ -32,3 +32,20 @@ class Tables:
 
     def get(self, name: str) -> DataFrame:
         return read_table(self.spark, self.location, name)
+
+
+class CatalogTables:
+    """The same tables by name from a catalog: ``CatalogTables(spark, "hr").employee`` is ``hr.employee``.
+
+    Columns are matched by name in any order; a missing column or a type that
+    would lose values fails.
+    """
+
+    def __init__(self, spark: SparkSession, database: str):
+        self.spark = spark
+        self.database = database
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in TABLE_SCHEMAS:
+            return self.spark.table(f"{self.database}.{name}").to(TABLE_SCHEMAS[name])
+        raise AttributeError(name)

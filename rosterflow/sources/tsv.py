@@ -43,13 +43,16 @@ def save_extract(extract: DataFrame, path: str) -> DataFrame:
     return saved
 
 
-def write_tsv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
+def write_tsv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists",
+              order: Sequence[str] = ()) -> None:
     """Write ``df`` as tab-delimited text with one header line per file.
 
-    ``single_file`` writes one file (one writer task), keeping the order of an
-    ordered DataFrame; otherwise every partition writes its own part in parallel.
+    ``single_file`` writes one file (one writer task), with its lines sorted by the
+    columns of ``order``; otherwise every partition writes its own part in parallel.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
+    if order:
+        out = out.sortWithinPartitions(*order)
     (out.write.mode(mode)
      .options(**_COMMON)
      .option("nullValue", "")
@@ -63,13 +66,12 @@ def read_tsv(spark: SparkSession, path: str | Sequence[str], columns: Sequence[s
              with_position: bool = False, encoding: str = "UTF-8") -> DataFrame:
     """Read tab-delimited text by header names in any case, every value as text, '' for empty.
 
+    Values may hold line breaks, so each file is read by one task, as it was written.
     With ``with_position`` a column ``_pos`` orders the lines as they appear in
-    the files (file path, split start, line within the split).
+    the files (file path, line).
     """
     paths = [path] if isinstance(path, str) else list(path)
-    options = dict(_COMMON, encoding=encoding)
-    if encoding.upper().replace("-", "") not in ("UTF8", "USASCII"):
-        options["multiLine"] = "true"  # such files (UTF-16, ...) are read whole, per file
+    options = dict(_COMMON, encoding=encoding, multiLine="true")
     raw = (spark.read.options(**options)
            .option("inferSchema", "false")
            .option("mode", "FAILFAST")
@@ -81,7 +83,6 @@ def read_tsv(spark: SparkSession, path: str | Sequence[str], columns: Sequence[s
     selected = [F.coalesce(F.col(f"`{names[c.lower()]}`"), F.lit("")).alias(c) for c in columns]
     if with_position:
         selected.append(F.struct(F.col("_metadata.file_path").alias("path"),
-                                 F.col("_metadata.file_block_start").alias("block"),
                                  F.monotonically_increasing_id().alias("line")).alias("_pos"))
     out = raw.select(*selected)
     if out.isEmpty():

@@ -64,6 +64,17 @@ def _jvm_fs(spark: SparkSession, path: str):
     return jvm, fs, jpath
 
 
+def write_text_file(spark: SparkSession, path: str, text: str) -> str:
+    """Write one small file where every executor can read it; returns its path."""
+    _, fs, jpath = _jvm_fs(spark, path)
+    stream = fs.create(jpath, False)
+    try:
+        stream.write(bytearray(text, "utf-8"))
+    finally:
+        stream.close()
+    return path
+
+
 def write_documents(records: DataFrame, out_dir: str, folder_col: str | None = None) -> list[str]:
     """Write one document per distinct ``file_name`` of ``records``.
 

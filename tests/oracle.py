@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("employee", "empuser", "person", "empl_races", "emp_degree", "pem_prof",
-          "pem_040", "pem_043", "assoc_xml")
+          "pem_040", "pem_043", "assoc_xml", "prior_staff_xml")
 
 
 def duck(table_dir: str) -> duckdb.DuckDBPyConnection:

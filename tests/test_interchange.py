@@ -138,7 +138,7 @@ def test_interchange_from_files(spark, extract, scratch):
     for name, recs in (("a_1.xml", first), ("a_2.xml", second)):
         with open(f"{scratch}/sis/{name}", "w", encoding="utf-8") as handle:
             handle.write(head + "\n".join(recs) + "\n</InterchangeStaffAssociation>\n")
-    write_tsv(extract.orderBy("Employee"), f"{scratch}/extract", single_file=True)
+    write_tsv(extract, f"{scratch}/extract", single_file=True, order=["Employee"])
     records = interchange_from_files(spark, [f"{scratch}/sis/a_1.xml", f"{scratch}/sis/a_2.xml"],
                                      f"{scratch}/extract", f"{scratch}/out", RUN)
     got = records.orderBy("seq").collect()
