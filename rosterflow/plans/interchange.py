@@ -271,13 +271,11 @@ def interchange_from_files(spark: SparkSession, association_paths, extract_paths
     Reads the teacher-section associations from interchange XML files, the
     staff extract from tab-delimited text by header name (the last line for an
     id wins), and writes the Staff interchange document(s) to ``out_dir``.
-    Fails before writing when either input has no records, when a file is cut
-    off, or when a record does not parse.  With ``skip_malformed`` records that do
-    not parse are saved in ``<out_dir>-skipped`` and counted in the log instead.
+    Fails before writing when either input has no records, when a record does
+    not parse, or when a file is cut off.  With ``skip_malformed`` records that do
+    not parse are saved in ``<out_dir>-skipped`` and counted in the log instead,
+    and cut-off files are named there.
     """
-    unfinished = [row.file_name for row in unfinished_files(spark, association_paths).take(5)]
-    if unfinished:
-        raise MalformedInputError(f"association files end too early: {', '.join(unfinished)}")
     records = read_association_files(spark, association_paths, row_tag).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
@@ -287,6 +285,11 @@ def interchange_from_files(spark: SparkSession, association_paths, extract_paths
             raise EmptyInputError("association files hold no association records")
         if counts.bad and not skip_malformed:
             raise MalformedInputError(f"{counts.bad} association records do not parse")
+        cut_off = ", ".join(row.file_name for row in unfinished_files(spark, association_paths).collect())
+        if cut_off and not skip_malformed:
+            raise MalformedInputError(f"association files end too early: {cut_off}")
+        if cut_off:
+            LOG.warning("association files end too early: %s", cut_off)
         if counts.bad:
             skipped = out_dir.rstrip("/") + "-skipped"
             (records.where(~F.col("_ok"))

@@ -106,8 +106,8 @@ def test_table_schemas_cover_every_table():
                                   "pem_prof", "pem_040", "pem_043", "assoc_xml"}
 
 
-def test_later_line_wins_across_file_splits(spark, scratch):
-    """A file read in many splits still lets the later of two lines for an id win."""
+def test_later_line_wins_in_a_long_file(spark, scratch):
+    """The later of two lines for an id wins, however small the splits of other files are."""
     from rosterflow.plans.interchange import extract_lookup
 
     # made-up extract lines: the id "DUP" appears first and last in one file
@@ -121,7 +121,7 @@ def test_later_line_wins_across_file_splits(spark, scratch):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
     try:
         text = read_tsv(spark, path, ["Employee", "UniqueStateId", "FirstName"], with_position=True)
-        assert text.rdd.getNumPartitions() > 4
+        assert text.rdd.getNumPartitions() == 1  # values may hold line breaks, so a file is never split
         winner = extract_lookup(text, order=("_pos",)).where("lookup_key = 'DUP'").first()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
