@@ -402,7 +402,9 @@ def staff_record_required_gaps(spark: SparkSession, table_dir: str) -> DataFrame
 def interchange_file_name(spark: SparkSession, table_dir: str,
                           run_ts: datetime.datetime | None = None) -> DataFrame:
     """Name and record count of every document the live interchange writes."""
-    records = _live_records(spark, table_dir)
+    t = Tables(spark, table_dir)
+    matches = match_teachers(roster(teacher_ids(t.assoc_xml)), extract_lookup(live_extract_from(t)))
+    records = matches.select(*staff_record_columns(matches))
     per_district = records.groupBy(F.col("StateOrganizationId").alias("district_id")) \
         .agg(F.count(F.lit(1)).alias("records"))
     empty = spark.range(1).select(F.lit("").alias("district_id"), F.lit(0).cast("bigint").alias("records")) \
