@@ -23,6 +23,7 @@ from rosterflow.plans.live_extract import (LIVE_STAFF_EXTRACT_SQL, STATE_PAGE, l
 from rosterflow.plans.staged_extract import STAGED_STAFF_EXTRACT_SQL, staged_extract_from
 from rosterflow.plans.sqltext import quote
 from rosterflow.schemas import EXTRACT_COLUMNS
+from rosterflow.session import shared_dir
 from rosterflow.sources.tables import Tables
 
 COMPARED_COLUMNS = tuple(c for c in EXTRACT_COLUMNS if c not in ("Employee", "StaffTypeCode"))
@@ -142,9 +143,20 @@ def identity_memberships(t: Tables) -> tuple[DataFrame, DataFrame]:
 
 
 def staff_identity_clusters(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Employee numbers grouped into people through shared ssn or unique state id."""
+    """Employee numbers grouped into people through shared ssn or unique state id.
+
+    Only identifiers that several employee numbers hold can link them, so the
+    search runs on those alone; every other number is a person of its own.
+    """
+    shared_dir(spark)
     nodes, members = identity_memberships(Tables(spark, table_dir))
-    labels = connected_components(nodes, members)
+    nodes = nodes.select("node").distinct()
+    members = members.join(nodes, "node", "left_semi").select("node", "key").checkpoint(eager=True)
+    shared = (members.groupBy("key").agg(F.min("node").alias("_least"), F.max("node").alias("_greatest"))
+              .where(F.col("_least") != F.col("_greatest")).select("key"))
+    links = members.join(shared, "key", "left_semi")
+    found = connected_components(links.select("node"), links)
+    labels = nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "component").select(
         F.col("node").alias("empl_no"), F.col("component").alias("cluster_id"), "cluster_size")
