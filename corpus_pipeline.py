@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.llm import latent_search, length_buckets, near_duplicates, passage_quality, secret_scan
+from rosterflow.llm import (
+    latent_search, length_buckets, near_duplicates, passage_quality, secret_scan, token_counts)
 from rosterflow.llm.samples import read_table
 from rosterflow.session import run_dir
 
@@ -41,7 +42,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Length bucket and training batch of every document."""
-    return length_buckets.packed_batches(docs, length_buckets.word_length(F.col("text")))
+    return length_buckets.token_batches(docs, token_counts.load_vocabulary())
 
 
 STAGES = [

@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.llm.samples import read_table
+from rosterflow.llm.token_counts import ByteVocabulary, count_tokens, load_vocabulary
 from rosterflow.operators.sequence import dense_sequence
+from rosterflow.session import shared_dir
 
 BUCKETS = 16
 BATCH_TOKENS = 65_536
@@ -22,11 +24,6 @@ EXACT_LENGTHS = 512
 STEPS_PER_DOUBLING = 64
 
 
-def word_length(text: Column) -> Column:
-    """Length in words and punctuation marks; null texts have none."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[\p{L}\p{N}_]+|[^\s\p{L}\p{N}_]")), F.lit(0)).cast("long")
-
-
 def candidate_end(length: Column) -> Column:
     """Smallest permitted bucket end that holds a length.
 
@@ -73,9 +70,12 @@ def packed_batches(documents: DataFrame, length: Column, buckets: int = BUCKETS,
     as fit into ``batch_tokens`` at that length, or a single one that is longer.
     Only the last batch of a bucket may hold fewer.  Rows of length 0 share the
     first bucket.  Rows of a bucket are batched in the order of a hash of their
-    id, so copies and neighbours spread.  Nothing is cut or left out.
+    id, so copies and neighbours spread.  Nothing is cut or left out.  Lengths are
+    worked out once and saved, as they are read several times.
     """
-    sized = documents.select("doc_id", F.greatest(length, F.lit(1)).alias("size"), length.alias("length"))
+    shared_dir(documents.sparkSession)
+    sized = (documents.select("doc_id", length.alias("length")).checkpoint()
+             .select("doc_id", F.greatest("length", F.lit(1)).alias("size"), "length"))
     histogram = (sized.groupBy(candidate_end(F.col("size")).alias("end")).agg(F.count(F.lit(1)).alias("n"))
                  .orderBy("end").toPandas())
     ends = bucket_ends(histogram["end"].to_numpy(np.int64), histogram["n"].to_numpy(np.int64), buckets)
@@ -95,6 +95,15 @@ def packed_batches(documents: DataFrame, length: Column, buckets: int = BUCKETS,
         F.floor((F.col("seq") - 1 - F.col("past")) / F.col("per_batch")).alias("batch"))
 
 
-def document_batches(spark: SparkSession, location: str) -> DataFrame:
-    """Bucket and batch of every document, by its length in words and punctuation marks."""
-    return packed_batches(read_table(spark, location, "documents"), word_length(F.col("text")))
+def token_batches(documents: DataFrame, vocabulary: ByteVocabulary, batch_tokens: int = BATCH_TOKENS) -> DataFrame:
+    """Bucket and batch of every row of ``documents``, by its length in tokens of the vocabulary."""
+    return packed_batches(count_tokens(documents, vocabulary), F.col("n_tokens"), batch_tokens=batch_tokens)
+
+
+def document_batches(spark: SparkSession, location: str, tokenizers: str | None = None) -> DataFrame:
+    """Bucket and batch of every document, by its length in tokens.
+
+    ``tokenizers`` is the folder of the vocabulary file, by default the one that
+    the environment variable TOKENIZER_DIR names.
+    """
+    return token_batches(read_table(spark, location, "documents"), load_vocabulary(tokenizers))

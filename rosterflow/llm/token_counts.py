@@ -1,15 +1,18 @@
 """Token counts of texts under a byte-level BPE vocabulary, without making token ids.
 
 A text is split as the vocabulary's pre-tokenizer splits it; each piece starts as
-one symbol per byte in a linked list, and a heap yields the adjacent pair of
-lowest rank to merge next.  The count is the number of symbols minus the number
-of merges.  Pieces repeat, so each worker keeps the counts of recent ones.
+one symbol per byte, and the adjacent pair of lowest rank merges next.  In long
+pieces a heap yields that pair and the symbols are a linked list.  The count is
+the number of symbols minus the number of merges.  Pieces repeat, so each worker
+keeps the counts of recent ones, and those of whole stretches between spaces,
+which are cheaper to find.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import sys
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
@@ -23,7 +26,11 @@ from rosterflow.llm.workers import map_batches
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: A space that does not begin a piece with what follows it.
+LOOSE_SPACE = regex.compile(r" (?!\S)")
 PIECES_KEPT = 800_000
+#: Up to this length a plain search for the next pair beats a heap.
+SHORT_PIECE = 40
 
 
 def _byte_letters() -> dict[str, str]:
@@ -55,6 +62,23 @@ class ByteVocabulary:
 
 def merged_length(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
     """Number of symbols left when no adjacent pair has a rank; merges lowest rank first, then leftmost."""
+    if len(symbols) > SHORT_PIECE:
+        return _merged_length_of_long(symbols, ranks)
+    rank_of, never = ranks.get, sys.maxsize
+    pairs = [rank_of(pair, never) for pair in zip(symbols, symbols[1:], strict=False)]
+    while pairs and (rank := min(pairs)) < never:
+        i = pairs.index(rank)
+        symbols[i] += symbols.pop(i + 1)
+        del pairs[i]
+        if i:
+            pairs[i - 1] = rank_of((symbols[i - 1], symbols[i]), never)
+        if i < len(pairs):
+            pairs[i] = rank_of((symbols[i], symbols[i + 1]), never)
+    return len(symbols)
+
+
+def _merged_length_of_long(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
+    """The same in time that hardly grows faster than the piece."""
     count = len(symbols)
     after, before = list(range(1, count + 1)), list(range(-1, count - 1))
     heap = [(rank, i) for i, pair in enumerate(zip(symbols, symbols[1:], strict=False))
@@ -87,22 +111,56 @@ class PieceCounter(dict):
         super().__init__()
         self.ranks = vocabulary.ranks
         self.special = regex.compile("|".join(map(regex.escape, vocabulary.special))) if vocabulary.special else None
+        self.stretches = StretchCounter(self)
 
     def __missing__(self, piece: str) -> int:
-        letters = piece.encode("utf-8", "replace").decode("latin-1")
-        count = merged_length(list(letters), self.ranks)
+        count = self.count_letters(piece)
         if len(self) >= PIECES_KEPT:
             self.clear()
         if len(piece) <= 64:
             self[piece] = count
         return count
 
+    def count_letters(self, piece: str) -> int:
+        return merged_length(list(piece.encode("utf-8", "replace").decode("latin-1")), self.ranks)
+
+    def count_pieces(self, text: str) -> int:
+        """Tokens of a text, special strings taken as plain text."""
+        return sum(map(self.__getitem__, PIECES.findall(text)))
+
+    def count_plain(self, text: str) -> int:
+        """The same, by stretches where every space begins a piece."""
+        if LOOSE_SPACE.search(text):
+            return self.count_pieces(text)
+        first, *others = text.split(" ")
+        return self.count_pieces(first) + sum(map(self.stretches.__getitem__, others))
+
     def count(self, text: str) -> int:
         """Tokens of a text; a special string inside it is one token."""
         if self.special is None or not self.special.search(text):
-            return sum(map(self.__getitem__, PIECES.findall(text)))
+            return self.count_plain(text)
         parts = self.special.split(text)
-        return len(parts) - 1 + sum(sum(map(self.__getitem__, PIECES.findall(x))) for x in parts)
+        return len(parts) - 1 + sum(map(self.count_plain, parts))
+
+
+class StretchCounter(dict):
+    """Token count of a space and the stretch without spaces after it, worked out when first asked for."""
+
+    def __init__(self, pieces: PieceCounter):
+        super().__init__()
+        self.pieces = pieces
+
+    def __missing__(self, stretch: str) -> int:
+        first, *others = PIECES.findall(f" {stretch}")
+        if others:  # the first piece is a stretch as well, often a known one
+            count = self[first[1:]] + sum(map(self.pieces.__getitem__, others))
+        else:
+            count = self.pieces.count_letters(first)
+        if len(self) >= PIECES_KEPT:
+            self.clear()
+        if len(stretch) <= 64:
+            self[stretch] = count
+        return count
 
 
 _counters: dict[int, PieceCounter] = {}
@@ -133,6 +191,11 @@ def count_tokens(documents: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
                        f"doc_id {id_type.simpleString()}, n_bytes long, n_tokens long")
 
 
+def load_vocabulary(tokenizers: str | None = None) -> ByteVocabulary:
+    """The vocabulary file in the folder ``tokenizers``, by default the one that TOKENIZER_DIR names."""
+    return ByteVocabulary(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+
+
 def document_token_counts(spark: SparkSession, location: str, tokenizers: str | None = None,
                           limit: int = 512) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds ``limit`` tokens.
@@ -140,6 +203,5 @@ def document_token_counts(spark: SparkSession, location: str, tokenizers: str |
     ``tokenizers`` is the folder of the vocabulary file, by default the one that
     the environment variable TOKENIZER_DIR names.
     """
-    vocabulary = ByteVocabulary(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
-    return (count_tokens(read_table(spark, location, "documents"), vocabulary)
+    return (count_tokens(read_table(spark, location, "documents"), load_vocabulary(tokenizers))
             .withColumn("over_limit", F.col("n_tokens") > limit))

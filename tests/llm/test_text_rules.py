@@ -151,6 +151,19 @@ def test_batches_hold_every_row_within_the_budget(spark):
     for bucket in {b for b, _, _ in batches}:
         counts = [n for (b, _, k), n in sorted(batches.items()) if b == bucket]
         assert len(set(counts[:-1])) <= 1 and counts[-1] <= counts[0]
-    assert length_buckets.packed_batches(no_documents(spark), length_buckets.word_length(F.col("text"))).count() == 0
-    odd = length_buckets.packed_batches(odd_documents(spark), length_buckets.word_length(F.col("text")))
-    assert odd.count() == odd_documents(spark).count()
+
+
+def test_batches_count_tokens_of_the_vocabulary(spark):
+    vocabulary = token_counts.load_vocabulary()
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY_FILE))
+    texts = [f"antidisestablishmentarianism {i} " * (i % 50) for i in range(300)] + ["qzxv" * 500]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    packed = length_buckets.token_batches(documents, vocabulary, batch_tokens=1024).collect()
+    lengths = {i: len(library.encode(t, add_special_tokens=False).ids) for i, t in enumerate(texts)}
+    assert {r.doc_id: r.length for r in packed} == lengths
+    batches: dict[tuple[int, int], list[int]] = {}
+    for r in packed:
+        batches.setdefault((r.bucket, r.batch), []).append(lengths[r.doc_id])
+    assert all(sum(own) <= 1024 or len(own) == 1 for own in batches.values())
+    assert length_buckets.token_batches(no_documents(spark), vocabulary).count() == 0
+    assert length_buckets.token_batches(odd_documents(spark), vocabulary).count() == odd_documents(spark).count()
