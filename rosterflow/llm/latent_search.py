@@ -5,8 +5,8 @@ frequencies counted over the whole corpus.  A randomised singular value
 decomposition of these passages gives a latent space in which every window of
 every document is compared with every item by cosine.  The few pairs that come
 close are verified on the words themselves: the longest common subsequence must
-cover most of the item, and most of its answer must be there too.  Reworded
-passages keep both, chance resemblance keeps neither.
+cover most of the item, and if the item has an answer, most of that must be there
+too.  Reworded passages keep both, chance resemblance keeps neither.
 
 Items are taken in blocks of ``BLOCK_ITEMS``, each compared with all documents,
 so what is broadcast has a fixed size however long the benchmark is.
@@ -31,11 +31,12 @@ from rosterflow.llm.workers import map_batches
 
 BLOCK_ITEMS = 512
 RANK = 256
-PASSAGE_WORDS = 48
 TELLING_WORDS = 12
 LEAST_ITEM_WORDS = 5
 STEP = 8
 WINDOW_STEPS = 4
+#: Wherever a passage begins, one window holds all of it.
+PASSAGE_WORDS = (WINDOW_STEPS - 1) * STEP
 COSINE = 0.4
 COVERED = 0.35
 ORDER_OVERLAP = 0.6
@@ -58,7 +59,6 @@ class ItemIndex(NamedTuple):
     """
 
     items: list[Item]
-    answers: list[np.ndarray]
     known: np.ndarray
     weights: np.ndarray
     word_vectors: np.ndarray
@@ -155,17 +155,13 @@ def build_index(items: list[Item], texts: DataFrame) -> ItemIndex:
     frequency, documents = _document_frequencies(texts, vocabulary)
     # squared, as rare words must decide which passages are near
     weight = np.log1p((documents + 1.0) / (frequency + 1.0)) ** 2
-    passages, owners, answers = [], [], []
+    passages, owners = [], []
     for i, item in enumerate(items):
         for part in np.array_split(item.words, -(-len(item.words) // PASSAGE_WORDS)):
             term, times = np.unique(np.searchsorted(vocabulary, part), return_counts=True)
             chosen = np.sort(np.argsort(-weight[term], kind="stable")[:TELLING_WORDS])
             passages.append((term[chosen], times[chosen] * weight[term[chosen]]))
             owners.append(i)
-        # without an answer, the rarest quarter of the words stands in for it
-        term = np.unique(np.searchsorted(vocabulary, item.words))
-        rare = term[np.argsort(-weight[term], kind="stable")[:max(len(term) // 4, 1)]]
-        answers.append(item.answer if len(item.answer) else vocabulary[rare])
     used = np.unique(np.concatenate([t for t, _ in passages]))
     rows = texts.sparkSession.createDataFrame(
         [(np.searchsorted(used, t).tolist(), (w / np.linalg.norm(w)).tolist()) for t, w in passages],
@@ -173,7 +169,7 @@ def build_index(items: list[Item], texts: DataFrame) -> ItemIndex:
     space = randomised_svd(rows, len(used), min(RANK, len(passages), len(used)))
     vectors = np.stack([w @ space[np.searchsorted(used, t)] for t, w in passages])
     sizes = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
-    return ItemIndex(items, answers, vocabulary[used], weight[used], (space * weight[used, None]).astype(np.float32),
+    return ItemIndex(items, vocabulary[used], weight[used], (space * weight[used, None]).astype(np.float32),
                      np.array(owners), (vectors / sizes[:, None]).astype(np.float32), sizes.astype(np.float32))
 
 
@@ -229,10 +225,9 @@ def _leaks(index: ItemIndex, found: Words) -> dict[tuple[int, int], float]:
         item = index.items[i].words
         low = max(word - len(item), found.bounds[text])
         region = found.key[low:min(word + WINDOW_STEPS * STEP + len(item), found.bounds[text + 1])]
-        if np.isin(index.answers[i], region).mean() < ANSWER_OVERLAP:
-            continue
         share = common_subsequence(item, region) / len(item)
-        if share >= ORDER_OVERLAP:
+        answer = index.items[i].answer
+        if share >= ORDER_OVERLAP and (not len(answer) or np.isin(answer, region).mean() >= ANSWER_OVERLAP):
             best[text, i] = max(share, best.get((text, i), 0.0))
     return best
 

@@ -77,6 +77,22 @@ def test_benchmark_passages_are_found_reworded(spark):
     assert {r.doc_id for r in kept.collect()} == set(range(len(texts))) - {d for d, _ in found}
 
 
+def item_and_hosts(draw):
+    """An item with ten words that no text has, and texts to hide it in."""
+    item = prose(draw, 40, 20_000).split()
+    item[::4] = [f"unseen{i}" for i in range(10)]
+    return item, [prose(draw, 200, 20_000) for _ in range(200)]
+
+
+def test_benchmark_passage_is_found_without_its_rarest_words(spark):
+    item, hosts = item_and_hosts(random.Random(4))
+    reworded = ["other" if word in {f"unseen{i}" for i in (0, 2, 4, 5, 7, 9)} else word for word in item]
+    documents = spark.createDataFrame(list(enumerate([f"{hosts[0]} {' '.join(reworded)} {hosts[1]}", *hosts])), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = latent_search.find_benchmark_passages(documents, benchmark).collect()
+    assert [(r.doc_id, r.item_id, r.overlap) for r in found] == [(0, 1, 34 / 40)]
+
+
 def test_benchmark_search_takes_odd_and_no_rows(spark):
     benchmark = spark.createDataFrame([(1, "five words make an item")], "item_id long, text string")
     assert latent_search.find_benchmark_passages(odd_documents(spark), benchmark).count() == 0
