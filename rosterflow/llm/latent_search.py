@@ -5,8 +5,9 @@ frequencies counted over the whole corpus.  A randomised singular value
 decomposition of these passages gives a latent space in which every window of
 every document is compared with every item by cosine.  The few pairs that come
 close are verified on the words themselves: the longest common subsequence must
-cover most of the item, and if the item has an answer, most of that must be there
-too.  Reworded passages keep both, chance resemblance keeps neither.
+cover most of the item.  If the item has an answer, most of that must be there too,
+unless the item is (nearly) complete.  Reworded passages keep both, chance
+resemblance keeps neither.
 
 Items are taken in blocks of ``BLOCK_ITEMS``, each compared with all documents,
 so what is broadcast has a fixed size however long the benchmark is.
@@ -41,6 +42,8 @@ COSINE = 0.4
 COVERED = 0.35
 ORDER_OVERLAP = 0.6
 ANSWER_OVERLAP = 0.5
+#: From this share on a passage is a copy, with or without the answer.
+COPY_OVERLAP = 0.9
 
 
 class Item(NamedTuple):
@@ -226,8 +229,10 @@ def _leaks(index: ItemIndex, found: Words) -> dict[tuple[int, int], float]:
         low = max(word - len(item), found.bounds[text])
         region = found.key[low:min(word + WINDOW_STEPS * STEP + len(item), found.bounds[text + 1])]
         share = common_subsequence(item, region) / len(item)
+        if share < ORDER_OVERLAP:
+            continue
         answer = index.items[i].answer
-        if share >= ORDER_OVERLAP and (not len(answer) or np.isin(answer, region).mean() >= ANSWER_OVERLAP):
+        if share >= COPY_OVERLAP or not len(answer) or np.isin(answer, region).mean() >= ANSWER_OVERLAP:
             best[text, i] = max(share, best.get((text, i), 0.0))
     return best
 

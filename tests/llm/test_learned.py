@@ -93,6 +93,16 @@ def test_benchmark_passage_is_found_without_its_rarest_words(spark):
     assert [(r.doc_id, r.item_id, r.overlap) for r in found] == [(0, 1, 34 / 40)]
 
 
+def test_only_reworded_passages_need_the_answer(spark):
+    item, hosts = item_and_hosts(random.Random(5))
+    reworded = " ".join("other" if i % 5 == 1 else word for i, word in enumerate(item))
+    texts = [f"{hosts[0]} {passage} {hosts[1]}" for passage in (" ".join(item), reworded, f"{reworded} fortytwo")]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item), "fortytwo")], "item_id long, text string, answer string")
+    found = latent_search.find_benchmark_passages(documents, benchmark).collect()
+    assert sorted((r.doc_id, r.overlap) for r in found) == [(0, 1.0), (2, 0.8)]
+
+
 def test_benchmark_search_takes_odd_and_no_rows(spark):
     benchmark = spark.createDataFrame([(1, "five words make an item")], "item_id long, text string")
     assert latent_search.find_benchmark_passages(odd_documents(spark), benchmark).count() == 0
