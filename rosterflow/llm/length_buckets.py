@@ -24,12 +24,13 @@ EXACT_LENGTHS = 512
 STEPS_PER_DOUBLING = 64
 
 
-def candidate_end(length: Column) -> Column:
-    """Smallest permitted bucket end that holds a length.
+def length_bin(length: Column) -> Column:
+    """Upper limit of the histogram bin that holds a length.
 
-    Up to ``EXACT_LENGTHS`` every length is one; above, there are
+    Up to ``EXACT_LENGTHS`` every length has its own; above, there are
     ``STEPS_PER_DOUBLING`` for each doubling, so their number grows only with the
-    logarithm of the longest document.
+    logarithm of the longest document.  A bucket may end at the longest document
+    of any bin.
     """
     step = F.pow(F.lit(2.0), F.floor(F.log2(F.greatest(length - 1, F.lit(1))))) / STEPS_PER_DOUBLING
     return F.when(length <= EXACT_LENGTHS, length).otherwise((F.ceil(length / step) * step).cast("long"))
@@ -66,7 +67,7 @@ def packed_batches(documents: DataFrame, length: Column, buckets: int = BUCKETS,
                    batch_tokens: int = BATCH_TOKENS) -> DataFrame:
     """``doc_id, length, bucket, padded_length, batch`` of every row of ``documents``.
 
-    ``padded_length`` is the end of the row's bucket; a batch holds as many rows
+    ``padded_length`` is the longest length in the row's bucket; a batch holds as many rows
     as fit into ``batch_tokens`` at that length, or a single one that is longer.
     Only the last batch of a bucket may hold fewer.  Rows of length 0 share the
     first bucket.  Rows of a bucket are batched in the order of a hash of their
@@ -76,7 +77,7 @@ def packed_batches(documents: DataFrame, length: Column, buckets: int = BUCKETS,
     shared_dir(documents.sparkSession)
     sized = (documents.select("doc_id", length.alias("length")).checkpoint()
              .select("doc_id", F.greatest("length", F.lit(1)).alias("size"), "length"))
-    histogram = (sized.groupBy(candidate_end(F.col("size")).alias("end")).agg(F.count(F.lit(1)).alias("n"))
+    histogram = (sized.groupBy(length_bin(F.col("size"))).agg(F.max("size").alias("end"), F.count(F.lit(1)).alias("n"))
                  .orderBy("end").toPandas())
     ends = bucket_ends(histogram["end"].to_numpy(np.int64), histogram["n"].to_numpy(np.int64), buckets)
     of = F.lit(0)

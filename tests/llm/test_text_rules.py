@@ -153,6 +153,15 @@ def test_batches_hold_every_row_within_the_budget(spark):
         assert len(set(counts[:-1])) <= 1 and counts[-1] <= counts[0]
 
 
+def test_rows_are_padded_to_the_longest_of_their_bucket(spark):
+    rows = [(i, 500 + 37 * i) for i in range(400)]
+    packed = length_buckets.packed_batches(spark.createDataFrame(rows, "doc_id long, length long"), F.col("length")).collect()
+    longest: dict[int, int] = {}
+    for r in packed:
+        longest[r.bucket] = max(longest.get(r.bucket, 0), r.length)
+    assert len(packed) == 400 and all(r.padded_length == longest[r.bucket] for r in packed)
+
+
 def test_batches_count_tokens_of_the_vocabulary(spark):
     vocabulary = token_counts.load_vocabulary()
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY_FILE))
