@@ -101,10 +101,14 @@ class SpanHasher:
         return mix((self._sums[end] - self._sums[start]) * self._back[start])
 
 
-def words(block: Block, hasher: SpanHasher | None = None) -> Words:
-    """Words of a block: runs of ASCII letters, digits, ``_`` and non-ASCII characters."""
+def words(block: Block, hasher: SpanHasher | None = None, word_bytes: np.ndarray = _IS_WORD) -> Words:
+    """Words of a block: runs of ASCII letters, digits, ``_`` and non-ASCII characters.
+
+    ``word_bytes`` tells for each of the 256 byte values (letters in lower case)
+    whether it belongs to a word, for other notions of a word.
+    """
     hasher = hasher or SpanHasher(block.data)
-    inside = _IS_WORD[hasher.lower]
+    inside = word_bytes[hasher.lower]
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     stops[:-1] &= ~inside[1:]
@@ -116,6 +120,46 @@ def words(block: Block, hasher: SpanHasher | None = None) -> Words:
     return Words(start, end, hasher(start, end), np.searchsorted(start, block.offsets))
 
 
+class WordKeys(NamedTuple):
+    """Word hashes of the texts from row ``first`` on, and each text's first word (one more at the end)."""
+
+    first: int
+    key: np.ndarray
+    bounds: np.ndarray
+
+
+def _pieces(data: np.ndarray, word_bytes: np.ndarray, max_bytes: int) -> Iterator[Block]:
+    """Cut one long text between words into pieces of about ``max_bytes``."""
+    begin = 0
+    while begin < len(data):
+        end = begin + max_bytes
+        while end < len(data):
+            outside = np.flatnonzero(~word_bytes[_LOWER[data[end:end + max_bytes]]])
+            if len(outside):
+                end += int(outside[0])
+                break
+            end += max_bytes
+        end = min(end, len(data))
+        yield Block(0, np.array([0, end - begin]), data[begin:end])
+        begin = end
+
+
+def word_keys(column: pa.Array, word_bytes: np.ndarray = _IS_WORD, max_bytes: int = BLOCK_BYTES) -> Iterator[WordKeys]:
+    """Word hashes of a text column, some texts at a time; null counts as empty.
+
+    A text far longer than ``max_bytes`` is hashed piece by piece, so it costs
+    eight bytes a word and no multiple of its length.
+    """
+    for block in text_blocks(column, max_bytes):
+        if len(block.data) <= 2 * max_bytes:
+            found = words(block, None, word_bytes)
+            yield WordKeys(block.first, found.key, found.bounds)
+        else:
+            key = np.concatenate([words(piece, None, word_bytes).key
+                                  for piece in _pieces(block.data, word_bytes, max_bytes)])
+            yield WordKeys(block.first, key, np.array([0, len(key)]))
+
+
 def character_starts(block: Block) -> np.ndarray:
     """Byte position of every character of a block."""
     return np.flatnonzero((block.data & 0xC0) != 0x80)
