@@ -217,14 +217,16 @@ class _Join:
         rows.write.parquet(f"{self.folder}/{name}")
         return self.spark.read.schema(rows.schema).parquet(f"{self.folder}/{name}")
 
-    def links(self, name: str, pairs: DataFrame) -> DataFrame:
-        """Those of the pairs ``a, b`` of set numbers that are similar enough, by counts per fragment."""
-        pairs = self.saved(f"{name}-pairs", pairs)
-        numbers = pairs.select(F.explode(F.array("a", "b")).alias("number")).distinct()
-        wanted = self.saved(f"{name}-wanted", self.sets.select("doc_id", "number", "d0", "d1").join(numbers, "number"))
+    def segments_of(self, numbers: DataFrame) -> DataFrame:
+        """``number, fragment, keys``: the wanted sets, cut at the fixed pivots.  The texts are read once more."""
+        wanted = self.saved("wanted", self.sets.select("doc_id", "number", "d0", "d1").join(numbers, "number", "left_semi"))
         texts = self.texts.alias("t").join(wanted.alias("w"), F.col("t.doc_id").eqNullSafe(F.col("w.doc_id")))
-        segments = self.saved(f"{name}-segments", map_batches(
+        return self.saved("segments", map_batches(
             texts.select("number", "d0", "d1", "text"), _cut, "number long, fragment long, keys array<long>"))
+
+    def links(self, name: str, pairs: DataFrame, segments: DataFrame) -> DataFrame:
+        """Those of the pairs ``a, b`` of set numbers that are similar enough, by counts per fragment."""
+        pairs = self.saved(f"{name}-pairs", pairs)
         side = lambda end: segments.select(F.col("number").alias(end), "fragment", F.col("keys").alias(f"keys_{end}"))
         common = F.size(F.array_intersect("keys_a", "keys_b"))
         shared = (pairs.join(side("a"), "a").join(side("b"), ["b", "fragment"])
@@ -272,7 +274,8 @@ def link_documents(documents: DataFrame, threshold: int = SIMILARITY) -> DataFra
     near = (spokes.join(traits.alias("x"), F.col("a") == F.col("x.number"))
             .join(traits.alias("y"), F.col("b") == F.col("y.number"))
             .where(_may_be_linked("x", "y", threshold)).select("a", "b"))
-    links = run.links("hubs", near)
+    segments = run.segments_of(met.select("number"))
+    links = run.links("hubs", near, segments)
 
     placed = met.join(_classes(links), "number", "left").withColumn("class", F.coalesce("class", "number"))
     main = (placed.groupBy("segment", "class").agg(F.count(F.lit(1)).alias("sets")).groupBy("segment")
@@ -284,7 +287,7 @@ def link_documents(documents: DataFrame, threshold: int = SIMILARITY) -> DataFra
                      & ((F.col("y.class") == F.col("y.main")) | (F.col("x.number") < F.col("y.number")))
                      & _may_be_linked("x", "y", threshold))
               .select(F.least("x.number", "y.number").alias("a"), F.greatest("x.number", "y.number").alias("b")).distinct())
-    links = links.unionByName(run.links("across", across))
+    links = links.unionByName(run.links("across", across, segments))
 
     grouped = distinct.join(_classes(links), "number", "left").select("d0", "d1", F.coalesce("class", "number").alias("class"))
     members = sets.select("doc_id", "n", "d0", "d1").join(grouped, ["d0", "d1"], "left")
