@@ -42,6 +42,7 @@ SHINGLE_WORDS = 4
 SIMILARITY = 85
 #: Pivots that cut the order for counting overlaps.
 FRAGMENTS = 16
+KEY_PLACES = 1 << 18
 #: Words of 64 bits; every shingle flips one bit of a text's pattern.
 PATTERN = tuple(f"p{i}" for i in range(16))
 
@@ -199,6 +200,16 @@ def _may_be_linked(left: str, right: str, threshold: int) -> Column:
     return (100 * F.least(n, m) >= threshold * F.greatest(n, m)) & (apart * (100 + threshold) <= (100 - threshold) * (n + m))
 
 
+def _likely(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """Rows whose ``key`` may be among those of ``wanted``, so that a join with it moves little else.
+
+    Only places of key hashes are broadcast, and there are ``KEY_PLACES`` of them at most.
+    """
+    place = lambda column: F.pmod(F.xxhash64(column), F.lit(KEY_PLACES))
+    places = wanted.select(place(F.col(key)).alias("place")).distinct()
+    return rows.join(F.broadcast(places), place(rows[key]) == F.col("place"), "left_semi")
+
+
 class _Join:
     """One run: texts, their described sets and a folder for what is saved in between."""
 
@@ -220,14 +231,15 @@ class _Join:
     def segments_of(self, numbers: DataFrame) -> DataFrame:
         """``number, fragment, keys``: the wanted sets, cut at the fixed pivots.  The texts are read once more."""
         wanted = self.saved("wanted", self.sets.select("doc_id", "number", "d0", "d1").join(numbers, "number", "left_semi"))
-        texts = self.texts.alias("t").join(wanted.alias("w"), F.col("t.doc_id").eqNullSafe(F.col("w.doc_id")))
+        texts = _likely(self.texts, "doc_id", wanted).alias("t").join(wanted.alias("w"), F.col("t.doc_id").eqNullSafe(F.col("w.doc_id")))
         return self.saved("segments", map_batches(
             texts.select("number", "d0", "d1", "text"), _cut, "number long, fragment long, keys array<long>"))
 
     def links(self, name: str, pairs: DataFrame, segments: DataFrame) -> DataFrame:
         """Those of the pairs ``a, b`` of set numbers that are similar enough, by counts per fragment."""
         pairs = self.saved(f"{name}-pairs", pairs)
-        side = lambda end: segments.select(F.col("number").alias(end), "fragment", F.col("keys").alias(f"keys_{end}"))
+        side = lambda end: _likely(segments.select(F.col("number").alias(end), "fragment", F.col("keys").alias(f"keys_{end}")),
+                                   end, pairs)
         common = F.size(F.array_intersect("keys_a", "keys_b"))
         shared = (pairs.join(side("a"), "a").join(side("b"), ["b", "fragment"])
                   .groupBy("a", "b", "fragment").agg(F.max(common).alias("common"))  # repeated rows count once
