@@ -20,10 +20,20 @@ def _is_decimal(col: Column) -> Column:
     return F.trim(col).rlike(r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$")
 
 
+def _whole_part(text: Column) -> Column:
+    """Digits before the point as a number; NULL if there are too many for any range of years."""
+    digits = F.regexp_extract(text, r"^[+-]?0*([0-9]*)", 1)
+    return F.concat(F.lit("0"), digits).try_cast("decimal(18,0)")
+
+
 def rounded_years_value(col: Column) -> Column:
-    """Decimal text rounded half away from zero to a whole number; NULL if it is
-    no plain decimal number or has more digits than a decimal can hold."""
-    return F.round(F.when(_is_decimal(col), F.trim(col).try_cast("decimal(38,10)")), 0)
+    """Decimal text rounded half away from zero to a whole number, by its first decimal.
+
+    NULL if it is no plain decimal number or far too large.
+    """
+    text = F.trim(col)
+    size = _whole_part(text) + text.rlike(r"[.][5-9]").cast("int")
+    return F.when(_is_decimal(col), F.when(text.startswith("-"), -size).otherwise(size))
 
 
 def rounded_years_problem(col: Column) -> Column:
@@ -46,10 +56,10 @@ def round_years(col: Column, on_error: str = "fail") -> Column:
 def integer_years_problem(col: Column) -> Column:
     """'not_a_number', 'out_of_range' or NULL for an integer-years text."""
     text = F.trim(col)
-    value = text.try_cast("decimal(38,0)")
+    size = _whole_part(text)
     return (F.when(col.isNull() | (text == ""), F.lit(None).cast("string"))
-            .when(~text.rlike(r"^[+-]?[0-9]+$") | value.isNull(), F.lit("not_a_number"))
-            .when((value < 0) | (value > MAX_YEARS), F.lit("out_of_range")))
+            .when(~text.rlike(r"^[+-]?[0-9]+$"), F.lit("not_a_number"))
+            .when(size.isNull() | (size > MAX_YEARS) | (text.startswith("-") & (size > 0)), F.lit("out_of_range")))
 
 
 def integer_years(col: Column, on_error: str = "fail") -> Column:
@@ -57,5 +67,5 @@ def integer_years(col: Column, on_error: str = "fail") -> Column:
     text = F.trim(col)
     bad = F.lit(None).cast("smallint") if on_error == "null" else _fail("invalid years value: ", col)
     return (F.when(col.isNull() | (text == ""), F.lit(0).cast("smallint"))
-            .when(integer_years_problem(col).isNull(), text.cast("decimal(38,0)").cast("smallint"))
+            .when(integer_years_problem(col).isNull(), _whole_part(text).cast("smallint"))
             .otherwise(bad))

@@ -30,14 +30,16 @@ from rosterflow.plans.live_extract import LIVE_STAFF_EXTRACT_SQL, live_extract_f
 from rosterflow.plans.staged_extract import STAGED_STAFF_EXTRACT_SQL, staged_extract_from
 from rosterflow.schemas import EXTRACT_COLUMNS, STAFF_RECORD_COLUMNS
 from rosterflow.session import run_dir
-from rosterflow.sources.associations import (CORRUPT, file_district, file_teacher_ids, read_association_files,
-                                             teacher_ids, unfinished_files)
+from rosterflow.sources.associations import (CORRUPT, file_district, file_teacher_ids, malformed_files, read_association_files,
+                                             teacher_ids)
 from rosterflow.sources.tables import CatalogTables, Tables
 from rosterflow.sources.tsv import read_tsv, write_tsv
 from rosterflow.sources.xml_documents import document_name, stamp_col, write_documents
 
 LOG = logging.getLogger(__name__)
 
+#: Faulty association files that a message names.
+NAMED_FILES = 20
 RECORD_LEAVES = STAFF_RECORD_COLUMNS[1:]
 
 
@@ -272,9 +274,9 @@ def interchange_from_files(spark: SparkSession, association_paths, extract_paths
     staff extract from tab-delimited text by header name (the last line for an
     id wins), and writes the Staff interchange document(s) to ``out_dir``.
     Fails before writing when either input has no records, when a record does
-    not parse, or when a file is cut off.  With ``skip_malformed`` records that do
+    not parse, or when a file is not well-formed.  With ``skip_malformed`` records that do
     not parse are saved in ``<out_dir>-skipped`` and counted in the log instead,
-    and cut-off files are named there.
+    and the first few files that are not well-formed are named there.
     """
     records = read_association_files(spark, association_paths, row_tag).persist(
         StorageLevel.MEMORY_AND_DISK)
@@ -285,11 +287,12 @@ def interchange_from_files(spark: SparkSession, association_paths, extract_paths
             raise EmptyInputError("association files hold no association records")
         if counts.bad and not skip_malformed:
             raise MalformedInputError(f"{counts.bad} association records do not parse")
-        cut_off = ", ".join(row.file_name for row in unfinished_files(spark, association_paths).collect())
-        if cut_off and not skip_malformed:
-            raise MalformedInputError(f"association files end too early: {cut_off}")
-        if cut_off:
-            LOG.warning("association files end too early: %s", cut_off)
+        broken = malformed_files(spark, association_paths).orderBy("file_name").limit(NAMED_FILES).collect()
+        if broken:
+            faults = "; ".join(f"{row.file_name}: {row.problem}" for row in broken)
+            if not skip_malformed:
+                raise MalformedInputError(f"association files are not well-formed: {faults}")
+            LOG.warning("association files are not well-formed: %s", faults)
         if counts.bad:
             skipped = out_dir.rstrip("/") + "-skipped"
             (records.where(~F.col("_ok"))

@@ -13,8 +13,10 @@ A record is well formed when the XML parser accepts it and its root element is
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from xml.parsers import expat
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -183,19 +185,55 @@ def read_association_files(spark: SparkSession, paths: str | Sequence[str],
         F.col(f"_rec.{CORRUPT}").isNull().alias("_ok"))
 
 
-def unfinished_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Names of XML files that end before all their elements are closed.
+def malformed_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """``file_name, problem`` of the XML files that are not well-formed.
 
-    The record reader reports every other fault, but takes a file that was cut
-    off behind a complete record for a finished one.  The text is read tag by
-    tag, and start tags are set against end tags in one sum per file.
+    The record reader sees the records only: it takes a file that was cut off
+    behind a complete record for a finished one.  Here an XML parser reads every
+    file from start to end, a stretch at a time, so that a file of any size takes
+    little memory.
     """
-    pieces = spark.read.option("lineSep", ">").text([paths] if isinstance(paths, str) else list(paths))
-    tag = F.regexp_extract("value", r"<([^<]*)$", 1)
-    step = (F.when(tag.startswith("/"), -1)
-            .when((tag == "") | tag.rlike(r"^[!?]|/$"), 0).otherwise(1))
-    per_file = pieces.groupBy(F.col("_metadata.file_path").alias("_path")).agg(F.sum(step).alias("_open"))
-    return per_file.where(F.col("_open") > 0).select(F.element_at(F.split("_path", "/"), -1).alias("file_name"))
+    text = spark.read.option("lineSep", ">").text([paths] if isinstance(paths, str) else list(paths))
+    pieces = text.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
+                         F.col("_metadata.file_size").alias("size"),
+                         F.monotonically_increasing_id().alias("line"), "value")
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        path = parser = problem = held = None
+        size = read = 0
+
+        def feed(text: str, last: bool = False) -> None:
+            nonlocal problem, read
+            data = text.encode()
+            read += len(data)
+            if problem is None:
+                try:
+                    parser.Parse(data, last)
+                except expat.ExpatError as error:
+                    problem = str(error)
+
+        def finish() -> Iterator[pa.RecordBatch]:
+            # the reader drops every '>'; the last stretch had one unless it fills the file
+            feed(held)
+            feed("" if read == size or held.isspace() else ">", True)
+            if problem is not None:
+                yield pa.RecordBatch.from_pylist([{"path": path, "problem": problem}])
+
+        for batch in batches:
+            for name, bytes_, piece in zip(*(batch.column(c).to_pylist() for c in ("path", "size", "value"))):
+                if name != path:
+                    if path is not None:
+                        yield from finish()
+                    path, size, read, parser, problem = name, bytes_, 0, expat.ParserCreate("utf-8"), None
+                else:
+                    feed(held + ">")
+                held = piece
+        if path is not None:
+            yield from finish()
+
+    checked = (pieces.repartition("path").sortWithinPartitions("path", "block", "line")
+               .mapInArrow(check, "path string, problem string"))
+    return checked.select(F.element_at(F.split("path", "/"), -1).alias("file_name"), "problem")
 
 
 def file_teacher_ids(records: DataFrame) -> DataFrame:

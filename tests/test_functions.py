@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions import codes
 from rosterflow.functions.dates import backdated_stamp, compact_date, file_stamp
-from rosterflow.functions.numbers import integer_years, round_years, rounded_years_problem
+from rosterflow.functions.numbers import integer_years, integer_years_problem, round_years, rounded_years_problem
 from rosterflow.sources.xml_documents import stamp_col
 from rosterflow.functions.text import right_trim, split_list, strip_hyphens
 
@@ -50,7 +50,8 @@ def test_flag_to_text(spark, value, flag):
 
 
 @pytest.mark.parametrize("value,years", [("2.5", 3), ("3.4", 3), ("12.5", 13), (" 7 ", 7), (None, 0),
-                                         ("200", 200), ("-0.4", 0)])
+                                         ("200", 200), ("-0.4", 0), ("0.49999999999", 0), ("255.49999999999", 255),
+                                         ("00000000000000000000012.50", 13), (".5", 1), ("7.", 7)])
 def test_round_years(spark, value, years):
     assert one(spark, round_years, value) == years
 
@@ -109,6 +110,12 @@ def test_years_problems(spark, value, problem):
     assert one(spark, rounded_years_problem, value) == problem
 
 
+@pytest.mark.parametrize("value,problem", [("0" * 40 + "7", None), ("9" * 40, "out_of_range"), ("-1", "out_of_range"),
+                                           ("-0", None), ("5.0", "not_a_number"), (" ", None)])
+def test_integer_years_problems(spark, value, problem):
+    assert one(spark, integer_years_problem, value) == problem
+
+
 def test_file_stamp(spark):
     name = "101912_104_2020TSDS_202002120058_0000001_InterchangeStaffAssociationExtension.xml"
     assert one(spark, file_stamp, name) == dt.datetime(2020, 2, 12, 0, 58)

@@ -121,10 +121,15 @@ def test_association_files_must_be_complete(spark, scratch):
 
     assert run("whole", f'<?xml version="1.0"?>\n<R xmlns="urn:x"><!-- note -->{records}<Other a="1"/></R>\n') \
         == ["0000000003", "0000000001"]
-    with pytest.raises(interchange.MalformedInputError, match="end too early"):
+    with pytest.raises(interchange.MalformedInputError, match="no element found"):
         run("cut", f"<R>{records}")
+    with pytest.raises(interchange.MalformedInputError, match="not well-formed"):
+        run("short", f"<R>{records}</R")
     with pytest.raises(interchange.MalformedInputError, match="do not parse"):
         run("faulty", f"<R>{records}<Other></R></R>")
+    # tags that only comments, CDATA sections and quoted text hold are none
+    inside = "<Note a='1>2'/><!-- <TeacherSectionAssociation> --><Note><![CDATA[<TeacherSectionAssociation> </R>]]></Note>"
+    assert run("quoted", f"<R>{inside}{records}{inside}</R><!-- <R> -->") == ["0000000003", "0000000001"]
     # the good records count, the faulty rest is kept for inspection
     assert run("skipped", f"<R>{records}<Other></R></R>", skip_malformed=True) == ["0000000003", "0000000001"]
     assert spark.read.parquet(f"{scratch}/skipped-out-skipped").count() == 1
