@@ -18,6 +18,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never shown as text.
 HIDDEN = frozenset("head noscript object script style svg template title".split())
+#: Those of them whose content is no markup; without an end tag they take the rest of the page.
+UNPARSED = frozenset("script style".split())
 
 
 class TextBlock(NamedTuple):
@@ -40,6 +42,7 @@ def text_blocks_of(html: str) -> list[TextBlock]:
 
     Tags need not be balanced: an end tag closes everything opened since its
     start tag, stray end tags are ignored, and a new paragraph ends an open one.
+    A head without an end tag hides only what its own elements hide.
     """
     blocks: list[TextBlock] = []
     pieces: list[str] = []
@@ -76,7 +79,8 @@ def text_blocks_of(html: str) -> list[TextBlock]:
             finish()
             if not closing and not attributes.endswith("/"):
                 end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(html, past)
-                past = end.end() if end else len(html)
+                if end or tag in UNPARSED:
+                    past = end.end() if end else len(html)
             continue
         if tag not in INLINE:
             finish()

@@ -20,6 +20,7 @@ from functools import reduce
 from itertools import islice
 from typing import NamedTuple
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -34,6 +35,7 @@ BLOCK_ITEMS = 512
 RANK = 256
 TELLING_WORDS = 12
 LEAST_ITEM_WORDS = 5
+SHORT_BLOCK_ITEMS = 50_000
 STEP = 8
 WINDOW_STEPS = 4
 #: Wherever a passage begins, one window holds all of it.
@@ -70,19 +72,52 @@ class ItemIndex(NamedTuple):
     passage_sizes: np.ndarray
 
 
-def _item_blocks(benchmark: DataFrame) -> Iterator[list[Item]]:
-    """Items in order of their ids, ``BLOCK_ITEMS`` at a time; very short ones are left out."""
+def _blocks(rows: Iterator, size: int) -> Iterator[list]:
+    while block := list(islice(rows, size)):
+        yield block
+
+
+def _items(benchmark: DataFrame) -> Iterator[tuple[Item, str]]:
+    """All items in order of their ids, each with its text in lower case."""
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     texts = benchmark.select("item_id", F.lower("text").alias("text"), F.lower(answer.cast("string")).alias("answer"))
-    rows = texts.where("text IS NOT NULL").orderBy("item_id", "text").toLocalIterator()
 
     def hashed(text: str | None) -> np.ndarray:
         return words(next(text_blocks(pa.array([text], pa.string())))).key
 
-    items = (Item(r["item_id"], hashed(r["text"]), hashed(r["answer"])) for r in rows)
-    items = (item for item in items if len(item.words) >= LEAST_ITEM_WORDS)
-    while block := list(islice(items, BLOCK_ITEMS)):
-        yield block
+    for row in texts.where("text IS NOT NULL").orderBy("item_id", "text").toLocalIterator():
+        yield Item(row["item_id"], hashed(row["text"]), hashed(row["answer"])), row["text"].strip()
+
+
+def _item_blocks(benchmark: DataFrame) -> Iterator[list[Item]]:
+    """Items with enough words for the latent space, ``BLOCK_ITEMS`` at a time."""
+    return _blocks((item for item, _ in _items(benchmark) if len(item.words) >= LEAST_ITEM_WORDS), BLOCK_ITEMS)
+
+
+def _short_item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[object, str]]]:
+    """Ids and texts of the other items, ``SHORT_BLOCK_ITEMS`` at a time."""
+    return _blocks(((item.item_id, text) for item, text in _items(benchmark)
+                    if len(item.words) < LEAST_ITEM_WORDS and text), SHORT_BLOCK_ITEMS)
+
+
+def _short_matcher(items: list[tuple[object, str]]) -> ahocorasick.Automaton:
+    """Finds all texts in one pass; each comes with the places of its items in the list."""
+    automaton, places = ahocorasick.Automaton(), {}
+    for i, (_, text) in enumerate(items):
+        places.setdefault(text, []).append(i)
+    for text, own in places.items():
+        automaton.add_word(text, (len(text), own))
+    automaton.make_automaton()
+    return automaton
+
+
+def _short_leaks(matcher: ahocorasick.Automaton, text: str) -> set[int]:
+    """Items that a text in lower case holds as they are, not as parts of longer ASCII words."""
+    def inside_word(at: int) -> bool:
+        return 0 < at < len(text) and all(c.isascii() and c.isalnum() for c in text[at - 1:at + 1])
+
+    return {i for last, (size, own) in matcher.iter(text)
+            if not inside_word(last + 1) and not inside_word(last + 1 - size) for i in own}
 
 
 def _positions(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -241,15 +276,18 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataF
     """``doc_id, item_id, overlap`` for every benchmark item that a document contains.
 
     ``benchmark`` has ``item_id, text`` and may have ``answer``.  Null and empty
-    documents contain nothing; items of fewer than five words are not searched,
-    since any text may hold them.  Other columns are ignored; repeated rows of
-    ``documents`` are reported each.
+    documents contain nothing, and empty items are contained in nothing.  Items of
+    fewer than five words, or written without spaces, can't be told from their
+    rewording by the order of words: they count where their exact text stands, in
+    any case.  Other columns are ignored; repeated rows of ``documents`` are reported
+    each.
     """
     id_type, item_type = (df.schema[c].dataType.simpleString() for df, c in
                           ((documents, "doc_id"), (benchmark, "item_id")))
     schema = f"doc_id {id_type}, item_id {item_type}, overlap double"
     texts = documents.select("doc_id", "text")
     found = [_search(texts, build_index(items, texts), schema) for items in _item_blocks(benchmark)]
+    found += [_search_short(texts, items, schema) for items in _short_item_blocks(benchmark)]
     return reduce(DataFrame.unionByName, found) if found else documents.sparkSession.createDataFrame([], schema)
 
 
@@ -269,14 +307,45 @@ def _search(texts: DataFrame, index: ItemIndex, schema: str) -> DataFrame:
     return map_batches(texts, search, schema)
 
 
+def _search_short(texts: DataFrame, items: list[tuple[object, str]], schema: str) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(items)
+    item_arrow = pa.array([item for item, _ in items]).type
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matcher = _short_matcher(shared.value)
+        for batch in batches:
+            found = [(row, i) for row, text in enumerate(pc.utf8_lower(batch.column("text")))
+                     if text.is_valid for i in sorted(_short_leaks(matcher, text.as_py()))]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array([row for row, _ in found], pa.int64())),
+                 pa.array([shared.value[i][0] for _, i in found], item_arrow), pa.array(np.ones(len(found)))],
+                ["doc_id", "item_id", "overlap"])
+
+    return map_batches(texts, search, schema)
+
+
 def without_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``documents``, with all their columns, that contain no benchmark item."""
     kept = documents
     for items in _item_blocks(benchmark):
         kept = _drop_leaks(kept, build_index(items, documents))
+    for items in _short_item_blocks(benchmark):
+        kept = _drop_short_leaks(kept, items)
     return kept
 
 
+def _drop_short_leaks(documents: DataFrame, items: list[tuple[object, str]]) -> DataFrame:
+    shared = documents.sparkSession.sparkContext.broadcast(items)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matcher = _short_matcher(shared.value)
+        for batch in batches:
+            yield batch.filter(pa.array([not (text.is_valid and _short_leaks(matcher, text.as_py()))
+                                         for text in pc.utf8_lower(batch.column("text"))], pa.bool_()))
+
+    return map_batches(documents, keep, documents.schema)
+
+
 def _drop_leaks(documents: DataFrame, index: ItemIndex) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(index)
 

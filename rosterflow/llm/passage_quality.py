@@ -139,9 +139,13 @@ def train_passage_model(sample: DataFrame) -> PassageModel:
             .orderBy(F.xxhash64("counts"), "label").toArrow())
     if not rows.num_rows:
         return PassageModel()
-    bags = [np.frombuffer(x, np.uint16).reshape(-1, FEATURES) for x in rows.column("counts").to_pylist()]
-    bounds = np.concatenate([[0], np.cumsum([len(x) for x in bags])])
-    return PassageModel().fit(np.concatenate(bags), bounds, rows.column("label").to_numpy().astype(np.float32))
+    label = rows.column("label").to_numpy().astype(np.float32)
+    column = rows.column("counts").combine_chunks()
+    del rows  # the counts are the driver's largest array; from here on there is one copy
+    _, where, data = column.buffers()
+    offsets = np.frombuffer(where, np.int32)[column.offset:column.offset + len(column) + 1]
+    counts = np.frombuffer(data, np.uint16)[offsets[0] // 2:offsets[-1] // 2].reshape(-1, FEATURES)
+    return PassageModel().fit(counts, (offsets - offsets[0]) // (2 * FEATURES), label)
 
 
 def _scores(texts: pa.Array, model: PassageModel) -> np.ndarray:

@@ -28,7 +28,9 @@ ASSIGNED = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 CHECKED = re.compile(r"(?:gh[pousr]|npm)_([A-Za-z0-9]{30})([A-Za-z0-9]{6})(?![A-Za-z0-9])")
-KEY_BLOCK = re.compile(r"-----BEGIN ((?:[A-Z]+ )*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+#: Older encrypted keys begin with header lines such as ``DEK-Info: AES-128-CBC,...`` and an empty line.
+KEY_BLOCK = re.compile(r"-----BEGIN ((?:[A-Z]+ )*PRIVATE KEY)-----((?:\s*[A-Za-z-]+: [^\n]*\n)*)([A-Za-z0-9+/=\s]+)-----END \1-----")
+OPENSSH_MAGIC = b"openssh-key-v1\0"
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "checked", "key_block")
 BASE_KINDS = KINDS[:3]
@@ -73,16 +75,42 @@ def _checksum_holds(match: re.Match) -> bool:
 
 
 def _key_length_holds(match: re.Match) -> bool:
-    """The block decodes to one DER sequence that is as long as its header says."""
+    """The block decodes to as many bytes as its own format says.
+
+    That is one DER sequence with a length, fields with lengths in an OpenSSH key,
+    and whole cipher blocks, which tell nothing else, under encryption headers.
+    """
     try:
-        der = base64.b64decode("".join(match[2].split()), validate=True)
+        content = base64.b64decode("".join(match[3].split()), validate=True)
     except binascii.Error:
         return False
-    if len(der) < 2 or der[0] != 0x30:
+    if match[2].strip():
+        return len(content) > 0 and len(content) % 8 == 0
+    if content.startswith(OPENSSH_MAGIC):
+        return _openssh_length_holds(content[len(OPENSSH_MAGIC):])
+    if len(content) < 2 or content[0] != 0x30:
         return False
-    extra = der[1] & 0x7F if der[1] & 0x80 else 0
-    length = int.from_bytes(der[2:2 + extra], "big") if extra else der[1]
-    return len(der) == 2 + extra + length
+    extra = content[1] & 0x7F if content[1] & 0x80 else 0
+    length = int.from_bytes(content[2:2 + extra], "big") if extra else content[1]
+    return len(content) == 2 + extra + length
+
+
+def _openssh_length_holds(fields: bytes) -> bool:
+    """Three settings, the number of keys, their public parts and the private part fill the block.
+
+    A tag of 16 bytes may follow, which some ciphers add.
+    """
+    def number(at: int) -> int:
+        return int.from_bytes(fields[at:at + 4], "big")
+
+    at = 0
+    for _ in range(3):
+        at += 4 + number(at)
+    keys = number(at)
+    at += 4
+    for _ in range(min(keys, len(fields)) + 1):
+        at += 4 + number(at)
+    return keys > 0 and at in (len(fields), len(fields) - 16)
 
 
 #: Pattern of each keyword kind and the condition that a match must meet to be kept.

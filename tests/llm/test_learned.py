@@ -103,6 +103,17 @@ def test_only_reworded_passages_need_the_answer(spark):
     assert sorted((r.doc_id, r.overlap) for r in found) == [(0, 1.0), (2, 0.8)]
 
 
+def test_short_items_are_found_as_they_stand(spark):
+    items = [(1, "Who runs?"), (2, "他在图书馆读书"), (3, "who runs?"), (4, "cat"), (5, " ")]
+    texts = ["so: WHO RUNS? me", "昨天他在图书馆读书了", "他在图书馆不读书", "concatenate", "the cat.", None, ""]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = latent_search.find_benchmark_passages(documents, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (0, 3), (1, 2), (4, 4)]
+    kept = latent_search.without_benchmark_passages(documents, benchmark)
+    assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 5, 6]
+
+
 def test_benchmark_search_takes_odd_and_no_rows(spark):
     benchmark = spark.createDataFrame([(1, "five words make an item")], "item_id long, text string")
     assert latent_search.find_benchmark_passages(odd_documents(spark), benchmark).count() == 0
@@ -132,6 +143,12 @@ def test_blocks_of_broken_markup():
     assert text_blocks_of('<div class="Side-Bar"><a>x</a></div>')[0] == ("x", ("div", "side", "bar"), 1.0)
 
 
+def test_an_unclosed_head_hides_only_its_own():
+    page = "<html><head><title>T</title><meta name=x><style>p{}</style><body><p>Shown.</p><script>no</script></body></html>"
+    assert [b.text for b in text_blocks_of(page)] == ["Shown."]
+    assert [b.text for b in text_blocks_of("<p>a</p><object><p>b</p><style>p {} <p>c</p>")] == ["a", "b"]
+
+
 def test_pipeline_keeps_clean_documents(spark, small_dir):
     assert [name for name, _ in corpus_pipeline.STAGES] == [
         "quality classifier", "near duplicates", "benchmark decontamination", "secret scan", "packing"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import random
 import re
@@ -125,6 +126,27 @@ def test_checked_credentials_and_redaction(spark):
     assert secret_scan.redact_secrets(no_documents(spark)).count() == 0
 
 
+def test_private_keys_of_every_format():
+    # all keys here are random bytes in the frame of the format, made up for the test
+    draw = random.Random(8)
+    field = lambda data: len(data).to_bytes(4, "big") + data
+    openssh = (b"openssh-key-v1\0" + field(b"none") + field(b"none") + field(b"") + (1).to_bytes(4, "big")
+               + field(draw.randbytes(51)) + field(draw.randbytes(136)))
+    der = draw.randbytes(600)
+    der = b"\x30\x82" + len(der).to_bytes(2, "big") + der
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00112233\n\n"
+
+    def found(kind, content, head=""):
+        lines = re.sub("(.{64})", r"\1\n", base64.b64encode(content).decode())
+        text = f"key:\n-----BEGIN {kind}PRIVATE KEY-----\n{head}{lines}\n-----END {kind}PRIVATE KEY-----\n"
+        return [(s.start, s.end) for s in secret_scan.find_secrets(text) if secret_scan.KINDS[s.kind] == "key_block"] == [
+            (5, len(text) - 1)]
+
+    assert found("OPENSSH ", openssh) and found("OPENSSH ", openssh + draw.randbytes(16))
+    assert found("RSA ", der) and found("", der) and found("RSA ", draw.randbytes(608), headers)
+    assert not found("OPENSSH ", openssh[:-1]) and not found("RSA ", der[:-1]) and not found("RSA ", draw.randbytes(607), headers)
+
+
 def test_bucket_ends_waste_least(spark):
     draw = np.random.RandomState(6)
     for _ in range(40):
