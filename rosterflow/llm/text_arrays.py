@@ -2,7 +2,7 @@
 
 An Arrow text column is one buffer of UTF-8 bytes with an offset per row, so
 numpy can find and hash every word or n-gram of thousands of texts in a few
-calls.  ``text_blocks`` cuts a column into blocks of about a megabyte, which
+calls.  ``text_blocks`` cuts a column into blocks of a quarter megabyte, which
 bounds the working memory to a small multiple of the block or of the longest
 text, whichever is larger.
 
@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 

@@ -14,7 +14,9 @@ import json
 import os
 import sys
 from collections.abc import Iterator
+from functools import cached_property
 from heapq import heapify, heappop, heappush
+from itertools import repeat
 
 import pyarrow as pa
 import regex
@@ -59,13 +61,18 @@ class ByteVocabulary:
         self.ranks = {(a.translate(letters), b.translate(letters)): rank for rank, (a, b) in enumerate(merges)}
         self.special = sorted((t["content"] for t in spec["added_tokens"]), key=len, reverse=True)
 
+    @cached_property
+    def counter(self) -> TokenCounter:
+        """The counter of this process, whose remembered counts go when the vocabulary goes."""
+        return TokenCounter(self)
+
 
 def merged_length(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
     """Number of symbols left when no adjacent pair has a rank; merges lowest rank first, then leftmost."""
     if len(symbols) > SHORT_PIECE:
         return _merged_length_of_long(symbols, ranks)
     rank_of, never = ranks.get, sys.maxsize
-    pairs = [rank_of(pair, never) for pair in zip(symbols, symbols[1:], strict=False)]
+    pairs = list(map(rank_of, zip(symbols, symbols[1:], strict=False), repeat(never)))
     while pairs and (rank := min(pairs)) < never:
         i = pairs.index(rank)
         symbols[i] += symbols.pop(i + 1)
@@ -107,11 +114,9 @@ def _merged_length_of_long(symbols: list[str], ranks: dict[tuple[str, str], int]
 class PieceCounter(dict):
     """Token count of each piece, worked out when first asked for."""
 
-    def __init__(self, vocabulary: ByteVocabulary):
+    def __init__(self, ranks: dict[tuple[str, str], int]):
         super().__init__()
-        self.ranks = vocabulary.ranks
-        self.special = regex.compile("|".join(map(regex.escape, vocabulary.special))) if vocabulary.special else None
-        self.stretches = StretchCounter(self)
+        self.ranks = ranks
 
     def __missing__(self, piece: str) -> int:
         count = self.count_letters(piece)
@@ -128,20 +133,6 @@ class PieceCounter(dict):
         """Tokens of a text, special strings taken as plain text."""
         return sum(map(self.__getitem__, PIECES.findall(text)))
 
-    def count_plain(self, text: str) -> int:
-        """The same, by stretches where every space begins a piece."""
-        if LOOSE_SPACE.search(text):
-            return self.count_pieces(text)
-        first, *others = text.split(" ")
-        return self.count_pieces(first) + sum(map(self.stretches.__getitem__, others))
-
-    def count(self, text: str) -> int:
-        """Tokens of a text; a special string inside it is one token."""
-        if self.special is None or not self.special.search(text):
-            return self.count_plain(text)
-        parts = self.special.split(text)
-        return len(parts) - 1 + sum(map(self.count_plain, parts))
-
 
 class StretchCounter(dict):
     """Token count of a space and the stretch without spaces after it, worked out when first asked for."""
@@ -151,7 +142,10 @@ class StretchCounter(dict):
         self.pieces = pieces
 
     def __missing__(self, stretch: str) -> int:
-        first, *others = PIECES.findall(f" {stretch}")
+        if stretch.isascii() and stretch.isalpha():
+            first, others = f" {stretch}", ()
+        else:
+            first, *others = PIECES.findall(f" {stretch}")
         if others:  # the first piece is a stretch as well, often a known one
             count = self[first[1:]] + sum(map(self.pieces.__getitem__, others))
         else:
@@ -163,7 +157,27 @@ class StretchCounter(dict):
         return count
 
 
-_counters: dict[int, PieceCounter] = {}
+class TokenCounter:
+    """Counts the tokens of texts and remembers the counts of their parts."""
+
+    def __init__(self, vocabulary: ByteVocabulary):
+        self.special = regex.compile("|".join(map(regex.escape, vocabulary.special))) if vocabulary.special else None
+        self.pieces = PieceCounter(vocabulary.ranks)
+        self.stretches = StretchCounter(self.pieces)
+
+    def count_plain(self, text: str) -> int:
+        """Tokens of a text, special strings taken as plain text; by stretches where every space begins a piece."""
+        if LOOSE_SPACE.search(text):
+            return self.pieces.count_pieces(text)
+        first, *others = text.split(" ")
+        return self.pieces.count_pieces(first) + sum(map(self.stretches.__getitem__, others))
+
+    def count(self, text: str) -> int:
+        """Tokens of a text; a special string inside it is one token."""
+        if self.special is None or not self.special.search(text):
+            return self.count_plain(text)
+        parts = self.special.split(text)
+        return len(parts) - 1 + sum(map(self.count_plain, parts))
 
 
 def count_tokens(documents: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
@@ -176,11 +190,7 @@ def count_tokens(documents: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = shared.value
-        if id(ranks) not in _counters:  # a worker runs many tasks of one broadcast
-            _counters.clear()
-            _counters[id(ranks)] = PieceCounter(ranks)
-        counter = _counters[id(ranks)]
+        counter = shared.value.counter  # a worker runs many tasks of one broadcast
         for batch in batches:
             counts = [counter.count(x.as_py()) if x.is_valid else 0 for x in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_bytes"),
