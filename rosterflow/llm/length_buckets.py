@@ -1,10 +1,10 @@
 """Batches for training: length buckets with the least padding, filled to a token budget.
 
-The histogram of all document lengths decides where buckets end.  Dynamic
-programming over it finds the boundaries for which padding every document to its
-bucket's end adds the fewest tokens in total.  Each bucket then holds a fixed
-number of documents per batch, so numbering the documents of a bucket yields the
-batches.
+The histogram of all document lengths, each length by itself, decides where
+buckets end.  Dynamic programming over it finds the boundaries for which padding
+every document to its bucket's end adds the fewest tokens in total.  Each bucket
+then holds a fixed number of documents per batch, so numbering the documents of a
+bucket yields the batches.
 """
 
 from __future__ import annotations
@@ -20,41 +20,53 @@ from rosterflow.session import shared_dir
 
 BUCKETS = 16
 BATCH_TOKENS = 65_536
-EXACT_LENGTHS = 512
-STEPS_PER_DOUBLING = 64
 
 
-def length_bin(length: Column) -> Column:
-    """Upper limit of the histogram bin that holds a length.
+def _cheapest_cuts(best: np.ndarray, before: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each place but the first, the earliest best end of the bucket before, and the padded size up to it.
 
-    Up to ``EXACT_LENGTHS`` every length has its own; above, there are
-    ``STEPS_PER_DOUBLING`` for each doubling, so their number grows only with the
-    logarithm of the longest document.  A bucket may end at the longest document
-    of any bin.
+    ``best[i]`` is the padded size of all documents up to ``ends[i]``.  The best cut
+    never moves back as the place moves on, so the cuts of places already solved
+    bound the search between them, and all places cost about ``n log n`` steps.
     """
-    step = F.pow(F.lit(2.0), F.floor(F.log2(F.greatest(length - 1, F.lit(1))))) / STEPS_PER_DOUBLING
-    return F.when(length <= EXACT_LENGTHS, length).otherwise((F.ceil(length / step) * step).cast("long"))
+    n = len(ends)
+    cut, size = np.zeros(n, np.int64), best.copy()
+    step = 1 << n.bit_length()
+    while step > 1:
+        half = step // 2
+        at = np.arange(half, n, step)
+        step = half
+        if not len(at):
+            continue
+        low = cut[at - half]
+        high = np.minimum(at - 1, np.where(at + half < n, cut[np.minimum(at + half, n - 1)], n))
+        many = high - low + 1
+        first = np.cumsum(many) - many
+        place = np.repeat(at, many)
+        i = np.arange(many.sum()) - np.repeat(first - low, many)
+        sizes = best[i] + (before[place + 1] - before[i + 1]) * ends[place]
+        size[at] = np.minimum.reduceat(sizes, first)
+        least = np.flatnonzero(sizes == np.repeat(size[at], many))
+        cut[at] = i[least[np.searchsorted(least, first)]]
+    return cut, size
 
 
 def bucket_ends(ends: np.ndarray, documents: np.ndarray, buckets: int = BUCKETS) -> list[int]:
     """Choose up to ``buckets`` of the sorted ``ends`` so that padded tokens are fewest.
 
-    ``documents`` counts those that fit each end but not the one before.  Every
-    document is padded to the next chosen end, and the largest is always chosen.
-    Among equal solutions the one with the fewest and earliest ends wins.
+    ``documents`` counts those of each length.  Every document is padded to the
+    next chosen end, and the largest is always chosen.  Among equal solutions the
+    one with the fewest and earliest ends wins.
     """
     if not len(ends):
         return []
     before = np.concatenate([[0], np.cumsum(documents)])
-    # cost[i, j]: padded size of the documents i..j, all brought to the length ends[j]
-    cost = np.where(np.tri(len(ends), dtype=bool).T, (before[None, 1:] - before[:-1, None]) * ends[None, :], np.inf)
-    best, cuts = cost[0], []
+    best, cuts = before[1:] * ends, []
     for _ in range(min(buckets, len(ends)) - 1):
-        joined = best[:-1, None] + cost[1:]
-        cut = joined.argmin(axis=0)
-        fewer = joined[cut, np.arange(len(ends))]
-        cuts.append(np.where(fewer < best, cut, -1))
-        best = np.minimum(fewer, best)
+        cut, size = _cheapest_cuts(best, before, ends)
+        cuts.append(np.where(size < best, cut, -1))
+        cuts[-1][0] = -1
+        best = np.minimum(size, best)
     chosen, at = [len(ends) - 1], len(ends) - 1
     for cut in reversed(cuts):
         if cut[at] >= 0:
@@ -77,8 +89,8 @@ def packed_batches(documents: DataFrame, length: Column, buckets: int = BUCKETS,
     shared_dir(documents.sparkSession)
     sized = (documents.select("doc_id", length.alias("length")).checkpoint()
              .select("doc_id", F.greatest("length", F.lit(1)).alias("size"), "length"))
-    histogram = (sized.groupBy(length_bin(F.col("size"))).agg(F.max("size").alias("end"), F.count(F.lit(1)).alias("n"))
-                 .orderBy("end").toPandas())
+    # different lengths are few: n of them take at least n * n / 2 tokens
+    histogram = sized.groupBy(F.col("size").alias("end")).agg(F.count(F.lit(1)).alias("n")).orderBy("end").toPandas()
     ends = bucket_ends(histogram["end"].to_numpy(np.int64), histogram["n"].to_numpy(np.int64), buckets)
     of = F.lit(0)
     for end in ends[:-1]:
