@@ -7,8 +7,10 @@ that the labelled tokens lack.  Forward-backward gives every token its marginal
 probability; a logistic unit over the strongest marginal and their sum gives the
 document score, and tokens above one half are its offending spans.
 
-A chain covers up to ``CHAIN`` consecutive words of one text; longer texts are
-several chains, so all chains of a batch advance together.
+A text is cut into stretches of ``CHAIN`` words, so that all stretches of a batch
+advance together.  Each one's product of 2 x 2 matrices then carries the messages
+across it, so the marginals are those of one chain over the whole text.  Only
+training takes stretches as chains of their own.
 """
 
 from __future__ import annotations
@@ -71,17 +73,19 @@ class TokenField:
     def potentials(self, features: np.ndarray) -> np.ndarray:
         return self.unary[features].sum(axis=1) + self.bias
 
-    def marginals(self, potential: np.ndarray, held: np.ndarray, moves: bool = False
+    def marginals(self, potential: np.ndarray, held: np.ndarray, moves: bool = False,
+                  before: np.ndarray | float = 1.0, after: np.ndarray | float = 1.0
                   ) -> tuple[np.ndarray, np.ndarray | None]:
         """Toxic-state marginals of (chain, place); on request also expected moves, summed over all chains.
 
         ``held`` marks the places that have a word; each chain fills its first ones.
+        ``before`` and ``after`` are the messages that reach each chain's first and last place from outside.
         """
-        state = np.stack([np.ones_like(potential), np.exp(np.clip(potential, -30, 30))], axis=2)
-        move = np.exp(self.step)
+        state, move = _states(potential), np.exp(self.step)
         ahead, back = np.empty_like(state), np.ones_like(state)
+        back[:, -1] = after
         for t in range(potential.shape[1]):
-            now = state[:, t] if t == 0 else (ahead[:, t - 1] @ move) * state[:, t]
+            now = before * state[:, t] if t == 0 else (ahead[:, t - 1] @ move) * state[:, t]
             now = np.where(held[:, t, None], now, ahead[:, t - 1] if t else 1.0)
             ahead[:, t] = now / now.sum(axis=1, keepdims=True)
         for t in range(potential.shape[1] - 2, -1, -1):
@@ -95,21 +99,47 @@ class TokenField:
         pair /= pair.sum(axis=(2, 3), keepdims=True)
         return toxic, (pair * held[:, 1:, None, None]).sum(axis=(0, 1))
 
+    def messages(self, potential: np.ndarray, held: np.ndarray, chains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What reaches each chain from those before and after it in its text; ``chains`` counts each text's."""
+        state, move = _states(potential), np.exp(self.step)
+        across = np.eye(2) * state[:, 0, None, :]
+        for t in range(1, potential.shape[1]):
+            now = (across @ move) * state[:, t, None, :]
+            across = np.where(held[:, t, None, None], now / now.sum(axis=(1, 2), keepdims=True), across)
+        before, after = np.ones((2, len(potential), 2))
+        order = np.argsort(-chains, kind="stable")
+        first, last = (np.cumsum(chains) - chains)[order], (np.cumsum(chains) - 1)[order]
+        for k in range(1, int(chains.max(initial=0))):
+            longer = np.searchsorted(-chains[order], -k)  # texts with more than k chains
+            at = first[:longer] + k
+            now = np.einsum("ni,nij->nj", before[at - 1], across[at - 1]) @ move
+            before[at] = now / now.sum(axis=1, keepdims=True)
+            at = last[:longer] - k
+            now = np.einsum("nij,nj->ni", across[at + 1], after[at + 1]) @ move.T
+            after[at] = now / now.sum(axis=1, keepdims=True)
+        return before, after
+
     def token_marginals(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Marginal of every word of a block."""
+        """Marginal of every word of a block, each text being one chain."""
         chain, place, chains = chain_positions(bounds)
         if not chains:
             return np.zeros(0)
         potential = np.zeros((chains, CHAIN))
         held = np.zeros((chains, CHAIN), bool)
         potential[chain, place], held[chain, place] = self.potentials(features), True
-        return self.marginals(potential, held)[0][chain, place]
+        before, after = self.messages(potential, held, -(-np.diff(bounds) // CHAIN))
+        return self.marginals(potential, held, before=before, after=after)[0][chain, place]
 
     def document_scores(self, marginal: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Probability of each text from its tokens' marginals; texts without words use the constant."""
         return _logistic(_evidence(marginal, bounds) @ self.document)
 
 
+def _states(potential: np.ndarray) -> np.ndarray:
+    """Weight of both states at every place."""
+    return np.stack([np.ones_like(potential), np.exp(np.clip(potential, -30, 30))], axis=2)
+
+
 def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 

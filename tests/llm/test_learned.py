@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -50,6 +51,28 @@ def test_scores_of_odd_rows(spark):
             assert len(rows) == source.count() and all(0 <= r.score <= 1 for r in rows)
 
 
+def test_marginals_are_those_of_one_chain_over_the_whole_text():
+    draw = np.random.RandomState(4)
+    field = toxic_spans.TokenField()
+    field.unary = draw.normal(size=toxic_spans.BUCKETS).astype(np.float32)
+    field.bias, field.step = 0.3, draw.normal(size=(2, 2)) * 2
+    sizes = [0, 1, 64, 65, 1000, 0, 128, 300, 63]
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    features = draw.randint(0, toxic_spans.BUCKETS, (bounds[-1], toxic_spans.FEATURES))
+    found, move = field.token_marginals(features, bounds), np.exp(field.step)
+    for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+        state = np.stack([np.ones(b - a), np.exp(field.potentials(features[a:b]))], axis=1)
+        ahead, back = state.copy(), np.ones_like(state)
+        for t in range(1, b - a):
+            ahead[t] *= ahead[t - 1] @ move
+            ahead[t] /= ahead[t].sum()
+        for t in range(b - a - 2, -1, -1):
+            back[t] = move @ (state[t + 1] * back[t + 1])
+            back[t] /= back[t].sum()
+        both = ahead * back
+        assert np.allclose(found[a:b], both[:, 1] / both.sum(axis=1), atol=1e-9)
+
+
 def test_toxic_spans_are_character_offsets(spark):
     # invented words stand for the offending ones
     draw = random.Random(1)
