@@ -156,8 +156,7 @@ def _links_across(met: DataFrame, classes: DataFrame, texts: DataFrame, id_type:
     chunks = (placed.join(sizes, ["main", "stray"]).join(texts, "id")
               .groupBy("main", "stray", F.pmod(F.xxhash64("id"), F.col("chunks")).alias("chunk"))
               .agg(F.collect_list(F.struct("id", F.coalesce("text", F.lit("")).alias("text"))).alias("rows"))
-              .select("main", "stray", "chunk", F.col("rows.id").alias("ids"), F.col("rows.text").alias("texts"))
-              .checkpoint())
+              .select("main", "stray", "chunk", F.col("rows.id").alias("ids"), F.col("rows.text").alias("texts")))
     left = chunks.where("stray").select("main", "chunk", F.col("ids").alias("ids_a"), F.col("texts").alias("texts_a"))
     # every chunk goes to each chunk of strays, so the comparisons of one class spread over tasks
     right = (chunks.join(sizes.where("stray").select("main", "chunks"), "main")
