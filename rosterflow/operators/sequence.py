@@ -57,3 +57,15 @@ def dense_sequence(df: DataFrame, order: Sequence[str | Column], name: str = "se
                    partitions: int | None = None) -> DataFrame:
     """Add column ``name`` numbering the rows 1..n by ``order`` (see ``dense_sequence_with_total``)."""
     return dense_sequence_with_total(df, order, name, partitions)[0]
+
+
+def one_ordered_partition(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """The rows of ``df`` as a single partition in ``order``, for output that must be one file.
+
+    Many tasks sort a range each and save it in the shared folder; the task that
+    reads the single partition takes the saved ranges one after the other, so
+    it holds a row at a time however many there are.
+    """
+    shared_dir(df.sparkSession)
+    cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    return df.repartitionByRange(*cols).sortWithinPartitions(*cols).checkpoint(eager=True).coalesce(1)

@@ -13,6 +13,7 @@ from rosterflow.plans import interchange
 from rosterflow.plans.interchange import records_for_ids, write_interchange
 from rosterflow.plans.live_extract import build_live_extract
 from rosterflow.session import local_path
+from rosterflow.sources import xml_documents
 from rosterflow.sources.associations import teacher_ids
 from rosterflow.sources.xml_documents import NAMESPACE
 from tests import fixtures
@@ -87,3 +88,18 @@ def test_shards_bounded_by_record_count(spark, tiny_dir):
     sizes = {r.shard: r["count"] for r in sharded.groupBy("shard").count().collect()}
     assert max(sizes.values()) <= 40
     assert sum(sizes.values()) == interchange.staff_interchange_live(spark, tiny_dir, run_ts=RUN).count()
+
+
+def test_a_large_document_is_whole_and_in_order_beside_small_ones(spark, scratch, monkeypatch):
+    monkeypatch.setattr(xml_documents, "SORTED_AT_ONCE", 50)
+    records = spark.range(1003).select(
+        F.when(F.col("id") < 3, "small.xml").otherwise("large.xml").alias("file_name"), (1003 - F.col("id")).alias("seq"),
+        F.format_string("<Staff><StaffUniqueStateId>%d</StaffUniqueStateId></Staff>", 1003 - F.col("id")).alias("staff_xml"))
+    sorts = []
+    ordered = xml_documents.one_ordered_partition
+    monkeypatch.setattr(xml_documents, "one_ordered_partition", lambda df, by: sorts.append(df) or ordered(df, by))
+    files = xml_documents.write_documents(records, f"{scratch}/docs")
+    assert [os.path.basename(f) for f in files] == ["large.xml", "small.xml"]
+    assert staff_ids(files[0]) == [str(n) for n in range(1, 1001)]
+    assert staff_ids(files[1]) == ["1001", "1002", "1003"]
+    assert len(sorts) == 1 and sorts[0].select("file_name").distinct().count() == 1
