@@ -6,7 +6,7 @@ import math
 import os
 
 from rosterflow.plans import association_reports as reports
-from rosterflow.sources.associations import teacher_ids, typed_records
+from rosterflow.sources.associations import malformed_files, teacher_ids, typed_records
 from tests import fixtures
 
 
@@ -95,3 +95,20 @@ def test_dedup_counts_copies(spark):
     row = reports.association_record_dedup(spark, f"{spark.sparkContext.getCheckpointDir()}/dedup").first()
     assert (row.deliveries, row.copies) == (2, 3)
     assert row.first_received_at < row.last_received_at
+
+
+def test_files_are_checked_whole_though_read_in_pieces(spark, scratch):
+    # made-up files of many short elements, longer than a piece
+    for name, end in (("good.xml", "</R>\n"), ("cut.xml", ""), ("short.xml", "</R")):
+        with open(f"{scratch}/{name}", "w", encoding="utf-8") as file:
+            file.write("<R>" + "<A>é</A>" * 30_000 + end)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        found = malformed_files(spark, scratch)
+        assert sorted(r.file_name for r in found.collect()) == ["cut.xml", "short.xml"]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    # the elements are joined to long rows before they are shuffled
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInPandas" in plan.split("RepartitionByExpression")[1]
