@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterflow.operators.sequence import one_ordered_partition
 from rosterflow.session import run_dir
 
 _COMMON = {
@@ -50,9 +51,10 @@ def write_tsv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
     ``single_file`` writes one file (one writer task), with its lines sorted by the
     columns of ``order``; otherwise every partition writes its own part in parallel.
     """
-    out = df.repartition(1) if single_file else df
-    if order:
-        out = out.sortWithinPartitions(*order)
+    if single_file:
+        out = one_ordered_partition(df, order) if order else df.repartition(1)
+    else:
+        out = df.sortWithinPartitions(*order) if order else df
     (out.write.mode(mode)
      .options(**_COMMON)
      .option("nullValue", "")
