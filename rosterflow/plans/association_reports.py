@@ -76,9 +76,12 @@ def association_record_dedup(spark: SparkSession, table_dir: str) -> DataFrame:
 
     Copies are first collapsed per (position, delivery time), then per
     position, so no distinct-count has to replicate the record text.  Both steps
-    share one shuffle of the text, by position.
+    share one shuffle of the text, by position.  Its number of partitions is given, as
+    Spark would merge them by their compressed size, which is a small part of the
+    text that a task sorts.
     """
-    assoc = Tables(spark, table_dir).assoc_xml.repartition("file_name", "rec_no")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assoc = Tables(spark, table_dir).assoc_xml.repartition(partitions, "file_name", "rec_no")
     per_delivery = assoc.groupBy("file_name", "rec_no", "received_at").agg(
         F.min("record_xml").alias("record_xml"), F.count(F.lit(1)).alias("_copies"))
     return per_delivery.groupBy("file_name", "rec_no").agg(

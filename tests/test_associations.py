@@ -97,6 +97,11 @@ def test_dedup_counts_copies(spark):
     assert row.first_received_at < row.last_received_at
 
 
+def test_dedup_spreads_the_text_over_all_partitions(spark, tiny_dir):
+    partitions = reports.association_record_dedup(spark, tiny_dir).rdd.getNumPartitions()
+    assert partitions == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_files_are_checked_whole_though_read_in_pieces(spark, scratch):
     # made-up files of many short elements, longer than a piece
     for name, end in (("good.xml", "</R>\n"), ("cut.xml", ""), ("short.xml", "</R")):
