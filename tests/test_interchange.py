@@ -9,7 +9,7 @@ import xml.etree.ElementTree as ET
 import pytest
 
 from rosterflow.plans.interchange import (EmptyInputError, checked_records, extract_lookup,
-                                          interchange_records, write_interchange)
+                                          interchange_records, roster, write_interchange)
 from rosterflow.plans.live_extract import build_live_extract
 from rosterflow.session import local_path
 from rosterflow.sources.xml_documents import NAMESPACE, XSI_NAMESPACE
@@ -164,3 +164,10 @@ def test_interchange_from_files_rejects_malformed_records(spark, extract, scratc
     records = interchange_from_files(spark, f"{scratch}/sis/a.xml", f"{scratch}/extract",
                                      f"{scratch}/out2", RUN, skip_malformed=True)
     assert [r.StaffUniqueStateId for r in records.collect()] == ["0000000001"]
+
+
+def test_teachers_are_compared_in_all_partitions(spark):
+    ids = spark.createDataFrame([("a", "f2", 1), ("a", "f1", 9), ("b", "f1", 2)], "teacher_id string, file_name string, rec_no long")
+    people = roster(ids)
+    assert people.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(map(tuple, people.collect())) == [("a", "f1", 9, 2), ("b", "f1", 2, 1)]
