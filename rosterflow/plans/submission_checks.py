@@ -99,7 +99,7 @@ def compare_staff_records(current: DataFrame, previous: DataFrame) -> DataFrame:
 def staff_record_changes(spark: SparkSession, table_dir: str) -> DataFrame:
     """What differs, teacher by teacher, from the Staff records submitted last time."""
     t = Tables(spark, table_dir)
-    matches = match_teachers(roster(teacher_ids(t.assoc_xml)), extract_lookup(live_extract_from(t)))
+    matches = match_teachers(roster(teacher_ids(t.assoc_xml)), extract_lookup(live_extract_from(t, spread=True)))
     return compare_staff_records(matches.select(*staff_record_columns(matches)),
                                  parse_staff_elements(t.prior_staff_xml))
 
@@ -134,7 +134,7 @@ def staff_interchange_schema_check(spark: SparkSession, table_dir: str,
         raise SchemaMissingError(f"no schema named {SCHEMA_FILE}")
     base = run_dir(spark, "staff_interchange_schema_check")
     schema_path = write_text_file(spark, f"{base}/{SCHEMA_FILE}", schema.xsd)
-    records, empty = checked_records(t.assoc_xml, live_extract_from(t))
+    records, empty = checked_records(t.assoc_xml, live_extract_from(t, spread=True))
     documents = write_interchange(records, f"{base}/interchange", run_ts, empty=empty)
     rendered = records.select("seq", "StaffUniqueStateId", render_staff_xml().alias("staff_xml"))
     return (rendered.join(rejected_elements(spark, documents, schema_path), "staff_xml", "left_semi")
@@ -151,7 +151,7 @@ def section_staff_gaps(spark: SparkSession, table_dir: str) -> DataFrame:
     staffed = (with_teachers(t.assoc_xml).where(F.col("section_code").isNotNull())
                .select("campus_id", "section_code", "teacher_id").distinct()
                .withColumn("lookup_key", F.upper("teacher_id")))
-    lookup = extract_lookup(live_extract_from(t)).select("lookup_key", F.col("Employee").alias("employee"))
+    lookup = extract_lookup(live_extract_from(t, spread=True)).select("lookup_key", F.col("Employee").alias("employee"))
     found = spread_lookup(staffed, lookup, "lookup_key", ["campus_id", "section_code"])
     missing = F.when(F.col("employee").isNull(), F.col("teacher_id"))
     return (found.groupBy("campus_id", "section_code")

@@ -126,3 +126,11 @@ def test_later_line_wins_in_a_long_file(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert (winner.Employee, winner.UniqueStateId, winner.FirstName) == ("2", "dup", "last")
+
+
+@pytest.mark.parametrize("build, tables", [(build_live_extract, fixtures.live_tables), (build_staged_extract, fixtures.staged_tables)])
+def test_spread_extract_joins_in_all_partitions(spark, build, tables):
+    rows = tables(spark)
+    spread = build(**rows, spread=True)
+    assert spread.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted_rows(spread) == sorted_rows(build(**rows))
