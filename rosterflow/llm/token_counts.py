@@ -1,24 +1,26 @@
 """Token counts of texts under a byte-level BPE vocabulary, without making token ids.
 
 A text is split as the vocabulary's pre-tokenizer splits it; each piece starts as
-one symbol per byte, and the adjacent pair of lowest rank merges next.  In long
-pieces a heap yields that pair and the symbols are a linked list.  The count is
-the number of symbols minus the number of merges.  Pieces repeat, so each worker
-keeps the counts of recent ones, and those of whole stretches between spaces,
-which are cheaper to find.
+one symbol per byte, and the adjacent pair of lowest rank merges next.  The
+symbols are a linked list.  In long pieces a heap yields that pair; short ones are
+merged many at a time.  The count is the number of symbols minus the number of
+merges.  Pieces repeat, so each worker keeps the counts of recent ones, and those
+of whole stretches between spaces, which are cheaper to find.
 """
 
 from __future__ import annotations
 
 import json
 import os
-import sys
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from heapq import heapify, heappop, heappush
 from itertools import repeat
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,10 +31,17 @@ from rosterflow.llm.workers import map_batches
 VOCABULARY_FILE = "byte_bpe_50k.json"
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: A space that does not begin a piece with what follows it.
-LOOSE_SPACE = regex.compile(r" (?!\S)")
-PIECES_KEPT = 800_000
-#: Up to this length a plain search for the next pair beats a heap.
+LOOSE_SPACE = re.compile(r" (?!\S)")
+#: Bytes of text whose new pieces are merged together.
+GROUP_BYTES = 1 << 21
+#: Characters of the pieces and stretches whose counts a worker remembers.
+CHARACTERS_KEPT = 12_000_000
+#: Up to this length pieces are merged in arrays, so many at once; longer ones take a heap each.
 SHORT_PIECE = 40
+PIECES_AT_ONCE = 4096
+#: The symbol beside a piece; those before it are the 256 bytes.
+BLANK = 256
+NEVER = 2**31 - 1
 
 
 def _byte_letters() -> dict[str, str]:
@@ -68,30 +77,15 @@ class ByteVocabulary:
 
 
 def merged_length(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
-    """Number of symbols left when no adjacent pair has a rank; merges lowest rank first, then leftmost."""
-    if len(symbols) > SHORT_PIECE:
-        return _merged_length_of_long(symbols, ranks)
-    rank_of, never = ranks.get, sys.maxsize
-    pairs = list(map(rank_of, zip(symbols, symbols[1:], strict=False), repeat(never)))
-    while pairs and (rank := min(pairs)) < never:
-        i = pairs.index(rank)
-        symbols[i] += symbols.pop(i + 1)
-        del pairs[i]
-        if i:
-            pairs[i - 1] = rank_of((symbols[i - 1], symbols[i]), never)
-        if i < len(pairs):
-            pairs[i] = rank_of((symbols[i], symbols[i + 1]), never)
-    return len(symbols)
-
-
-def _merged_length_of_long(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
-    """The same in time that hardly grows faster than the piece."""
-    count = len(symbols)
+    """Number of symbols left when no adjacent pair has a rank; merges lowest rank first, then leftmost.
+
+    The time hardly grows faster than the piece.
+    """
+    count = end = len(symbols)
     after, before = list(range(1, count + 1)), list(range(-1, count - 1))
     heap = [(rank, i) for i, pair in enumerate(zip(symbols, symbols[1:], strict=False))
             if (rank := ranks.get(pair)) is not None]
     heapify(heap)
-    end = len(symbols)
     while heap:
         rank, i = heappop(heap)
         j = after[i]
@@ -111,50 +105,66 @@ def _merged_length_of_long(symbols: list[str], ranks: dict[tuple[str, str], int]
     return count
 
 
-class PieceCounter(dict):
-    """Token count of each piece, worked out when first asked for."""
+class PieceMerger:
+    """The same for many short pieces at once, with numbered symbols in arrays.
+
+    Every row holds the linked symbols of a piece between blanks, which merge with
+    nothing.  Each round merges the next pair of all rows that still have one.
+    """
 
     def __init__(self, ranks: dict[tuple[str, str], int]):
-        super().__init__()
         self.ranks = ranks
-
-    def __missing__(self, piece: str) -> int:
-        count = self.count_letters(piece)
-        if len(self) >= PIECES_KEPT:
-            self.clear()
-        if len(piece) <= 64:
-            self[piece] = count
-        return count
-
-    def count_letters(self, piece: str) -> int:
-        return merged_length(list(piece.encode("utf-8", "replace").decode("latin-1")), self.ranks)
-
-    def count_pieces(self, text: str) -> int:
-        """Tokens of a text, special strings taken as plain text."""
-        return sum(map(self.__getitem__, PIECES.findall(text)))
-
-
-class StretchCounter(dict):
-    """Token count of a space and the stretch without spaces after it, worked out when first asked for."""
-
-    def __init__(self, pieces: PieceCounter):
-        super().__init__()
-        self.pieces = pieces
-
-    def __missing__(self, stretch: str) -> int:
-        if stretch.isascii() and stretch.isalpha():
-            first, others = f" {stretch}", ()
-        else:
-            first, *others = PIECES.findall(f" {stretch}")
-        if others:  # the first piece is a stretch as well, often a known one
-            count = self[first[1:]] + sum(map(self.pieces.__getitem__, others))
-        else:
-            count = self.pieces.count_letters(first)
-        if len(self) >= PIECES_KEPT:
-            self.clear()
-        if len(stretch) <= 64:
-            self[stretch] = count
-        return count
+        number = {chr(byte): byte for byte in range(BLANK)}
+        for a, b in ranks:
+            number.setdefault(a + b, len(number) + 1)
+        pairs = sorted((number[a] << 32 | number[b], rank, number[a + b]) for (a, b), rank in ranks.items())
+        self.pair, self.rank, made = np.array([*pairs, (NEVER << 32, NEVER, 0)], np.int64).T.copy()
+        self.made = np.zeros(len(pairs) and self.rank[:-1].max() + 1, np.int64)
+        self.made[self.rank[:-1]] = made[:-1]
+        letters = np.arange(BLANK + 1)
+        self.letter_ranks = self.pair_ranks(letters[:, None], letters)
+
+    def pair_ranks(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        pair = a << 32 | b
+        at = np.searchsorted(self.pair, pair)
+        return np.where(self.pair[at] == pair, self.rank[at], NEVER)
+
+    def lengths(self, pieces: list[str]) -> list[int]:
+        """Number of tokens of each piece."""
+        letters = [piece.encode("utf-8", "replace") for piece in pieces]
+        found = np.fromiter(map(len, letters), np.int64, len(letters))
+        order = np.argsort(found, kind="stable")
+        short = np.searchsorted(found, SHORT_PIECE, "right", order)
+        for first in range(0, short, PIECES_AT_ONCE):
+            rows = order[first:min(first + PIECES_AT_ONCE, short)]
+            found[rows] = self._merged_lengths([letters[i] for i in rows], found[rows])
+        for i in order[short:]:
+            found[i] = merged_length(list(letters[i].decode("latin-1")), self.ranks)
+        return found.tolist()
+
+    def _merged_lengths(self, letters: list[bytes], lengths: np.ndarray) -> np.ndarray:
+        width = int(lengths.max()) + 2
+        places = np.arange(width)
+        symbols = np.full((len(letters), width), BLANK)
+        symbols[(places > 0) & (places <= lengths[:, None])] = np.frombuffer(b"".join(letters), np.uint8)
+        ranks = np.full(symbols.shape, NEVER)
+        ranks[:, :-1] = self.letter_ranks[symbols[:, :-1], symbols[:, 1:]]
+        after, before = np.tile(places + 1, len(letters)), np.tile(places - 1, len(letters))
+        symbol, rank = symbols.reshape(-1), ranks.reshape(-1)
+        lengths, rows = lengths.copy(), np.arange(len(letters))
+        while len(rows):
+            begin = rows * width
+            i = begin + ranks[rows].argmin(axis=1)
+            merges = rank[i] < NEVER
+            rows, begin, i = rows[merges], begin[merges], i[merges]
+            lengths[rows] -= 1
+            j, h = begin + after[i], begin + before[i]
+            k = begin + after[j]
+            symbol[i] = self.made[rank[i]]
+            after[i], before[k] = k - begin, i - begin
+            rank[j] = NEVER
+            rank[i], rank[h] = self.pair_ranks(symbol[i], symbol[k]), self.pair_ranks(symbol[h], symbol[i])
+        return lengths
 
 
 class TokenCounter:
@@ -162,22 +172,61 @@ class TokenCounter:
 
     def __init__(self, vocabulary: ByteVocabulary):
         self.special = regex.compile("|".join(map(regex.escape, vocabulary.special))) if vocabulary.special else None
-        self.pieces = PieceCounter(vocabulary.ranks)
-        self.stretches = StretchCounter(self.pieces)
-
-    def count_plain(self, text: str) -> int:
-        """Tokens of a text, special strings taken as plain text; by stretches where every space begins a piece."""
-        if LOOSE_SPACE.search(text):
-            return self.pieces.count_pieces(text)
-        first, *others = text.split(" ")
-        return self.pieces.count_pieces(first) + sum(map(self.stretches.__getitem__, others))
-
-    def count(self, text: str) -> int:
-        """Tokens of a text; a special string inside it is one token."""
-        if self.special is None or not self.special.search(text):
-            return self.count_plain(text)
-        parts = self.special.split(text)
-        return len(parts) - 1 + sum(map(self.count_plain, parts))
+        self.merger = PieceMerger(vocabulary.ranks)
+        self.forget()
+
+    def forget(self) -> None:
+        self.pieces: dict[str, int] = {}
+        #: Counts of a space and the stretch without spaces after it, by the stretch.
+        self.stretches: dict[str, int] = {}
+        self.characters = 0
+
+    def count(self, texts: list[str]) -> list[int]:
+        """Tokens of each text; a special string inside it is one token."""
+        if self.characters > CHARACTERS_KEPT:
+            self.forget()
+        pieces, stretches, specials, ends = [], [], 0, [(0, 0, 0)]
+        for text in texts:
+            parts = self.special.split(text) if self.special and self.special.search(text) else [text]
+            specials += len(parts) - 1
+            for part in parts:
+                first, *others = [part] if LOOSE_SPACE.search(part) else part.split(" ")
+                pieces += PIECES.findall(first)
+                stretches += others
+            ends.append((specials, len(pieces), len(stretches)))
+        special, piece, stretch = np.array(ends).T
+        so_far = (special + np.append(0, self._recall(self.pieces, pieces, self.merger.lengths).cumsum())[piece]
+                  + np.append(0, self._recall(self.stretches, stretches, self._stretch_lengths).cumsum())[stretch])
+        return np.diff(so_far).tolist()
+
+    def _recall(self, known: dict[str, int], keys: list[str], lengths: Callable[[list[str]], list[int]]) -> np.ndarray:
+        """The count of each key; those not known yet are worked out together."""
+        counts = np.fromiter(map(known.get, keys, repeat(-1)), np.int64, len(keys))
+        missing = np.flatnonzero(counts < 0)
+        if len(missing):
+            late = [keys[i] for i in missing]
+            new = list(set(late))
+            known.update(zip(new, lengths(new), strict=True))
+            self.characters += sum(map(len, new))
+            counts[missing] = list(map(known.__getitem__, late))
+        return counts
+
+    def _stretch_lengths(self, stretches: list[str]) -> list[int]:
+        # only the first piece of each stretch has a space
+        pieces = PIECES.findall("".join([f" {stretch}" for stretch in stretches]))
+        begins = np.flatnonzero([piece[0] == " " for piece in pieces])
+        return np.add.reduceat(self._recall(self.pieces, pieces, self.merger.lengths), begins).tolist()
+
+
+def text_groups(column: pa.Array) -> Iterator[list[str]]:
+    """The texts of a column, some millions of bytes at a time; null counts as empty."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    first = 0
+    while first < len(column):
+        done = sizes[first - 1] if first else 0
+        last = max(int(np.searchsorted(sizes, done + GROUP_BYTES, "right")), first + 1)
+        yield [text or "" for text in column[first:last].to_pylist()]
+        first = last
 
 
 def count_tokens(documents: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
@@ -192,7 +241,7 @@ def count_tokens(documents: DataFrame, vocabulary: ByteVocabulary) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = shared.value.counter  # a worker runs many tasks of one broadcast
         for batch in batches:
-            counts = [counter.count(x.as_py()) if x.is_valid else 0 for x in batch.column("text")]
+            counts = [n for texts in text_groups(batch.column("text")) for n in counter.count(texts)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_bytes"),
                                               pa.array(counts, pa.int64())], ["doc_id", "n_bytes", "n_tokens"])
 

@@ -91,6 +91,20 @@ def test_token_counts_equal_the_tokenizer(spark, small_dir):
     assert token_counts.count_tokens(no_documents(spark), vocabulary).count() == 0
 
 
+def test_new_pieces_of_all_texts_are_merged_at_once():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY_FILE)
+    library, counter = Tokenizer.from_file(path), token_counts.ByteVocabulary(path).counter
+    draw = random.Random(9)
+    texts = [" ".join("".join(draw.choices("aehinrstß.\n漢", k=draw.randint(1, 60))) for _ in range(40)) for _ in range(200)]
+    texts += ["a  b", " ", "", "x\x1c y \x1cz", "<|endoftext|> a<|endoftext|>"]
+    merged, work_out = [], counter.merger.lengths
+    counter.merger.lengths = lambda pieces: merged.append(pieces) or work_out(pieces)
+    expected = [len(e.ids) for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert counter.count(texts) == counter.count(texts) == expected
+    pieces = [piece for some in merged for piece in some]
+    assert len(merged) <= 2 and len(pieces) == len(set(pieces))
+
+
 def made_up_token(checksum_holds=True):
     """A credential of the checked form, invented for the test."""
     body, digits, value = "A1b2C3d4E5" * 3, "", zlib.crc32(b"A1b2C3d4E5" * 3) + (not checksum_holds)
